@@ -33,18 +33,40 @@ def load_comp_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_opportunities_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated deals, written partitioned by period and read back."""
+    from compclose.sources.schemas import CURATED_SCHEMAS
+    from compclose.sources.sinks import new_output_dir, read_back, write_parquet
+
     t = Tables(spark, data_dir)
-    return curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
+    out = new_output_dir(spark, "opportunities")
+    write_parquet(curation.curate_opportunities(t.raw_opportunities, t.comp_periods), out,
+                  ["comp_period_id"])
+    return read_back(spark, out, CURATED_SCHEMAS["opportunities"], curation.OPPORTUNITY_COLUMNS)
 
 
 def curate_splits_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated splits (after the deals they belong to), written partitioned by period."""
+    from compclose.sources.schemas import CURATED_SCHEMAS
+    from compclose.sources.sinks import new_output_dir, read_back, write_parquet
+
     t = Tables(spark, data_dir)
+    out = new_output_dir(spark, "splits")
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
-    return curation.curate_splits(t.raw_splits, opps)
+    write_parquet(opps, f"{out}/opportunities", ["comp_period_id"])
+    opps = read_back(spark, f"{out}/opportunities", CURATED_SCHEMAS["opportunities"],
+                     curation.OPPORTUNITY_COLUMNS)
+    write_parquet(curation.curate_splits(t.raw_splits, opps), f"{out}/splits", ["comp_period_id"])
+    return read_back(spark, f"{out}/splits", CURATED_SCHEMAS["splits"], curation.SPLIT_COLUMNS)
 
 
 def curate_reps_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.curate_reps(Tables(spark, data_dir).raw_employees)
+    """The rep dimension, written as a new version and read back."""
+    from compclose.sources.schemas import CURATED_SCHEMAS
+    from compclose.sources.sinks import new_output_dir, read_back, write_parquet
+
+    out = new_output_dir(spark, "reps")
+    write_parquet(curation.curate_reps(Tables(spark, data_dir).raw_employees), out)
+    return read_back(spark, out, CURATED_SCHEMAS["reps"], curation.REP_COLUMNS)
 
 
 def latest_opportunity_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +122,18 @@ def plan_assignment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligible_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     _, _, c = _curated(t)
-    e = credit.eligible_credit(c, t.raw_employees, t.comp_periods)
-    return e.select(
+    from compclose.sources.sinks import new_output_dir, write_parquet
+
+    e = credit.eligible_credit(c, t.raw_employees, t.comp_periods).select(
         "comp_period_id", "oppty_id", "rep_id", "split_type",
         F.col("credit").cast(CREDIT).alias("credit"), "eligible", "reason",
     )
+    out = new_output_dir(spark, "eligible_credit")
+    write_parquet(e, out, ["eligible"])
+    written = spark.read.schema(e.schema).parquet(out).select(*e.columns)
+    # The excluded rows, with their reason, are the exclusion log.
+    write_parquet(written.where(~F.col("eligible")), f"{out}_excluded_log")
+    return written
 
 
 def trace_deals(spark: SparkSession, data_dir: str, deal_ids=None) -> DataFrame:
@@ -173,8 +202,15 @@ def check_missing_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_opportunities_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
+    from compclose.sources.sinks import new_output_dir, write_parquet
+
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
-    return checks.quarantine_opportunities(opps, t.raw_splits, t.opportunity_lines)
+    q = checks.quarantine_opportunities(opps, t.raw_splits, t.opportunity_lines)
+    out = new_output_dir(spark, "quarantine_opportunities")
+    write_parquet(q, out, ["held"])
+    written = spark.read.schema(q.schema).parquet(out).select(*q.columns)
+    # Held deals (the quarantine) and clean deals live in separate partitions.
+    return written
 
 
 def check_effective_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,3 +306,530 @@ def bookings_vs_billing_recon(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_vs_usage_recon(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return recon.billing_vs_usage_recon(t.raw_invoices, t.raw_usage, t.comp_periods)
+
+
+# ---------------------------------------------------------------- usage and billing arrival
+
+def flag_late_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late usage rows, also appended to the non-blocking exception log."""
+    from compclose.operators.usage import flag_late_usage as late
+
+    out = late(Tables(spark, data_dir).raw_usage)
+    return _logged(spark, out, "late_usage", "usage_event_id", "flag_late_usage")
+
+
+def flag_late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late billing lines, also appended to the non-blocking exception log."""
+    from compclose.operators.usage import flag_late_invoices as late
+
+    out = late(Tables(spark, data_dir).raw_invoices)
+    return _logged(spark, out, "late_invoice", "invoice_line_id", "flag_late_invoices")
+
+
+def _logged(spark: SparkSession, rows: DataFrame, check: str, entity: str, job: str) -> DataFrame:
+    """Write the flagged rows once and log them as non-blocking exceptions; return them."""
+    from compclose.sources.sinks import new_output_dir, write_parquet
+
+    out = new_output_dir(spark, job)
+    write_parquet(rows, f"{out}/rows")
+    written = spark.read.parquet(f"{out}/rows").select(*rows.columns)
+    log = written.select(
+        F.lit(check).alias("check_name"), F.lit(None).cast("string").alias("comp_period_id"),
+        F.col(entity).alias("entity_id"), F.lit(False).alias("blocking"),
+        F.lit("Adjustment").alias("action"), F.lit("ICM").alias("owner"),
+    )
+    write_parquet(log, f"{out}/exception_log")
+    return written
+
+
+def usage_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import usage
+
+    t = Tables(spark, data_dir)
+    return usage.usage_lag_histogram(t.raw_usage, t.comp_periods)
+
+
+def usage_by_account_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import usage
+
+    t = Tables(spark, data_dir)
+    return usage.usage_by_account_period(t.raw_usage, t.account_map, t.comp_periods)
+
+
+def usage_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily usage per customer, written partitioned by usage month and read back."""
+    from compclose.operators import usage
+    from compclose.sources.sinks import new_output_dir, write_parquet
+
+    rollup = usage.usage_daily_rollup(Tables(spark, data_dir).raw_usage)
+    out = new_output_dir(spark, "usage_daily_rollup")
+    write_parquet(rollup.withColumn("usage_month", F.date_format("usage_date", "yyyy-MM")),
+                  out, ["usage_month"])
+    return spark.read.schema(rollup.schema.add("usage_month", "string")).parquet(out).select(
+        *rollup.columns)
+
+
+def top_usage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import usage
+
+    t = Tables(spark, data_dir)
+    return usage.top_usage_customers(t.raw_usage, t.comp_periods)
+
+
+def missing_usage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import usage
+
+    t = Tables(spark, data_dir)
+    return usage.missing_usage_exposure(t.raw_usage, t.payouts, t.comp_periods)
+
+
+def approx_distinct_usage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import usage
+
+    t = Tables(spark, data_dir)
+    return usage.approx_distinct_usage_customers(t.raw_usage, t.comp_periods)
+
+
+def approx_usage_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import usage
+
+    t = Tables(spark, data_dir)
+    return usage.approx_usage_amount_quantiles(t.raw_usage, t.comp_periods)
+
+
+def estimate_missing_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import usage
+
+    t = Tables(spark, data_dir)
+    return usage.estimate_missing_usage(t.raw_usage, t.payouts, t.comp_periods)
+
+
+# ---------------------------------------------------------------- earnings and payroll
+
+def _eligible(t: Tables) -> DataFrame:
+    _, _, c = _curated(t)
+    return credit.eligible_credit(c, t.raw_employees, t.comp_periods)
+
+
+def _earnings(t: Tables) -> DataFrame:
+    from compclose.operators import earnings
+
+    return earnings.compute_earnings(_eligible(t), t.rep_assignments, t.comp_plans, t.comp_periods)
+
+
+def compute_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _earnings(Tables(spark, data_dir))
+
+
+def build_payout_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payout lines written as CSV (one folder per period) plus the unmapped-rep exceptions."""
+    from compclose.operators import earnings
+    from compclose.sources.sinks import new_output_dir
+
+    t = Tables(spark, data_dir)
+    lines, unmapped = earnings.payout_lines(_earnings(t), t.adjustments, t.raw_employees)
+    out = new_output_dir(spark, "payout_file")
+    lines.write.mode("errorifexists").partitionBy("comp_period_id").option("header", True).csv(
+        f"{out}/payouts")
+    unmapped.write.mode("errorifexists").parquet(f"{out}/unmapped_reps")
+    schema = "employee_id string, earned_amount decimal(38,2), adjustment_amount decimal(38,2), " \
+             "payout_amount decimal(38,2), comp_period_id string"
+    return spark.read.schema(schema).option("header", True).csv(f"{out}/payouts").select(
+        *lines.columns)
+
+
+def check_earned_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import earnings
+
+    t = Tables(spark, data_dir)
+    return earnings.check_earned_vs_paid(_earnings(t), t.raw_employees, t.payouts, t.comp_periods)
+
+
+def check_earnings_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import earnings
+
+    t = Tables(spark, data_dir)
+    return earnings.check_earnings_vs_plan(_earnings(t), t.raw_employees, t.payouts,
+                                           t.comp_periods)
+
+
+def retro_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earnings with HR as known at each period's lock against earnings with today's HR."""
+    from compclose.operators import earnings
+
+    t = Tables(spark, data_dir)
+    _, _, c = _curated(t)
+    locks = t.comp_periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id", "lock_ts")
+    c_locked = c.join(locks, "comp_period_id")
+    # HR as of the lock: eligibility of each credit row judged on HR rows ingested by then.
+    hr_rows = t.raw_employees
+    before_parts = credit.eligible_credit_as_of(c_locked, hr_rows, t.comp_periods)
+    after_parts = credit.eligible_credit(c_locked.drop("lock_ts"), hr_rows, t.comp_periods)
+    before = earnings.compute_earnings(before_parts, t.rep_assignments, t.comp_plans,
+                                       t.comp_periods)
+    after = earnings.compute_earnings(after_parts, t.rep_assignments, t.comp_plans, t.comp_periods)
+    return earnings.retro_change_impact(before, after)
+
+
+def validate_plan_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import earnings
+
+    return earnings.validate_plan_tiers(Tables(spark, data_dir).comp_plans)
+
+
+# ---------------------------------------------------------------- adjustments
+
+def validate_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import adjustments
+
+    return adjustments.validate_adjustments(Tables(spark, data_dir).adjustments)
+
+
+def roll_forward_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import adjustments
+
+    t = Tables(spark, data_dir)
+    return adjustments.roll_forward_adjustments(t.adjustments, t.comp_periods)
+
+
+def adjustment_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import adjustments
+
+    return adjustments.adjustment_running_balance(Tables(spark, data_dir).adjustments)
+
+
+def classify_materiality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import adjustments
+
+    t = Tables(spark, data_dir)
+    return adjustments.classify_materiality(t.adjustments, t.payouts, t.rep_assignments,
+                                            t.comp_plans, t.comp_periods)
+
+
+# ---------------------------------------------------------------- versions, snapshots and audit
+
+def dedupe_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current row per invoice key; NULL-key rows are written to a quarantine."""
+    from compclose.sources.sinks import new_output_dir, write_parquet
+
+    current, quarantine = curation.dedupe_invoice_lines(Tables(spark, data_dir).raw_invoices)
+    out = new_output_dir(spark, "dedupe_invoice_lines")
+    write_parquet(quarantine, f"{out}/quarantine")
+    cols = ["invoice_line_id", "customer_external_id", "invoice_date", "amount", "currency",
+            "ingest_ts", "copies"]
+    return current.select(*cols)
+
+
+def detect_lock_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import audit
+
+    t = Tables(spark, data_dir)
+    return audit.detect_lock_violations(t.raw_opportunities, t.comp_periods)
+
+
+def snapshot_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freeze each locked period's inputs at its cutoff and report the snapshot sizes.
+
+    Each raw row is written once, under the first lock that includes it; the
+    snapshot of a locked period is every partition whose lock is at or before
+    its own.  The snapshot version folder is new and never overwritten.
+    """
+    from compclose.operators import audit
+    from compclose.sources.schemas import RAW_TABLES
+    from compclose.sources.sinks import new_output_dir, write_parquet
+
+    t = Tables(spark, data_dir)
+    version = new_output_dir(spark, "snapshots")
+    tagged = {}
+    for name in RAW_TABLES:
+        rows = audit.first_snapshot(getattr(t, name), t.comp_periods)
+        frozen = rows.where(F.col("snapshot_period").isNotNull())
+        write_parquet(frozen, f"{version}/{name}", ["snapshot_period"])
+        tagged[name] = spark.read.schema(frozen.schema).parquet(f"{version}/{name}")
+    return audit.snapshot_counts(tagged, t.comp_periods)
+
+
+def run_manifest(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                 run_ts=None, model_version: str = "compclose-1") -> DataFrame:
+    """Write the curated tables of a run, then append their manifest rows.
+
+    ``run_ts`` defaults to the data cutoff (latest ingest time of the inputs),
+    so the manifest of the same input is reproducible.
+    """
+    import uuid
+
+    from compclose.operators import audit
+    from compclose.plans.facts import write_curated_facts
+    from compclose.sources.sinks import append_run, new_output_dir
+
+    t = Tables(spark, data_dir)
+    run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
+    if run_ts is None:
+        run_ts = t.raw_opportunities.agg(F.max("ingest_ts")).first()[0]
+    root = new_output_dir(spark, "manifest")
+    facts = write_curated_facts(t.raw_opportunities, t.raw_splits, t.raw_employees,
+                                t.comp_periods, f"{root}/outputs/{run_id}")
+    m = audit.table_manifest(
+        {
+            "reps": (facts["reps"], None),
+            "opportunities": (facts["opportunities"], F.col("amount")),
+            "splits": (facts["splits"], F.col("split_pct")),
+        },
+        run_id, run_ts, model_version,
+    )
+    path = f"{root}/manifest"
+    append_run(spark, m.drop("run_id"), path, run_id, ["run_id"], m.schema)
+    return spark.read.schema(m.schema).parquet(path).where(F.col("run_id") == run_id).select(
+        *m.columns)
+
+
+def control_total_history(spark: SparkSession, data_dir: str,
+                          run_ids: tuple[str, ...] = ("r1", "r2")) -> DataFrame:
+    """Append the spine of each run to an append-only history and return the history."""
+    from compclose.sources.sinks import append_run, new_output_dir
+
+    path = f"{new_output_dir(spark, 'control_totals')}/history"
+    spine = recon_spine(spark, data_dir).drop("stage_order")
+    cols = ["run_id", "comp_period_id", "stage", "row_count", "total_amount", "variance_to_prev"]
+    schema = spine.withColumn("run_id", F.lit("")).select(*cols).schema
+    for rid in run_ids:
+        append_run(spark, spine, path, rid, ["comp_period_id", "run_id"], schema)
+    return spark.read.schema(schema).parquet(path).select(*cols)
+
+
+def audit_sample_deals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    from compclose.operators import audit
+
+    t = Tables(spark, data_dir)
+    opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
+    return audit.audit_sample_deals(opps, seed)
+
+
+def customer_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators.graph import customer_account_clusters as clusters
+
+    return clusters(Tables(spark, data_dir).account_map)
+
+
+# ---------------------------------------------------------------- staging and whole runs
+
+def stage_raw_extracts(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
+    """Stage the five raw extracts into a new load; rows written per table.
+
+    ``load_ts`` (for rows delivered without an ingest time) defaults to the
+    latest ingest time of the delivered deals, so reloading the same delivery
+    yields the same rows.
+    """
+    from compclose.sources import staging
+
+    if load_ts is None:
+        load_ts = Tables(spark, data_dir).raw_opportunities.agg(F.max("ingest_ts")).first()[0]
+    _, staged = staging.stage_raw_extracts(spark, data_dir, load_ts)
+    return staging.staged_counts(staged)
+
+
+def curate_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild reps, opportunities and splits in a new run folder; rows per fact and period."""
+    from compclose.plans.facts import fact_counts, write_curated_facts
+    from compclose.sources.sinks import new_output_dir
+
+    t = Tables(spark, data_dir)
+    facts = write_curated_facts(t.raw_opportunities, t.raw_splits, t.raw_employees,
+                                t.comp_periods, new_output_dir(spark, "curated"))
+    return fact_counts(facts)
+
+
+def upsert_opportunity_fact(spark: SparkSession, data_dir: str, batch_unit: str = "year"
+                            ) -> DataFrame:
+    """Merge the CRM extract into the deal fact load by load, in ingest order.
+
+    ``batch_unit`` sets the load grain ('day', 'month' or 'year' of ingest_ts);
+    merging is associative, so the final fact is the same for every grain.
+    """
+    from compclose.plans.facts import VersionStore, current_fact, upsert_in_batches
+    from compclose.sources.sinks import new_output_dir
+
+    t = Tables(spark, data_dir)
+    fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[batch_unit]
+    store = VersionStore(spark, new_output_dir(spark, "opportunity_fact"))
+    state = upsert_in_batches(store, t.raw_opportunities, F.date_format("ingest_ts", fmt))
+    return current_fact(state, t.comp_periods)
+
+
+def _close_load_ts(t: Tables):
+    return t.raw_opportunities.agg(F.max("ingest_ts")).first()[0]
+
+
+def run_close(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
+    """Run the whole close (all periods, or one) and summarize every written output."""
+    from compclose.plans.close import CloseRun
+    from compclose.sources.sinks import new_output_dir
+
+    t = Tables(spark, data_dir)
+    run = CloseRun(spark, data_dir, new_output_dir(spark, "close"), _close_load_ts(t), period)
+    return run.run().summary()
+
+
+def resume_close_run(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
+    """Stop a close after ``stop_after`` steps, resume it, and compare with an uninterrupted run.
+
+    The summary lists every output with its row count and content hash,
+    whether the resumed run wrote it, and whether it equals the output of one
+    uninterrupted run.
+    """
+    from compclose.plans.close import CloseRun
+    from compclose.sources.sinks import new_output_dir
+
+    t = Tables(spark, data_dir)
+    load_ts = _close_load_ts(t)
+    run_dir = new_output_dir(spark, "close_resumed")
+    CloseRun(spark, data_dir, run_dir, load_ts).run(stop_after=stop_after)
+    resumed = CloseRun(spark, data_dir, run_dir, load_ts).run()
+    whole = CloseRun(spark, data_dir, new_output_dir(spark, "close_whole"), load_ts).run()
+    a = resumed.summary()
+    b = whole.summary().select("output", F.col("row_count").alias("_n"),
+                               F.col("content_hash").alias("_h"))
+    ran = resumed.ran
+    return a.join(b, "output", "full_outer").select(
+        "step", "output", "row_count", "content_hash",
+        F.col("step").isin(ran).alias("written_on_resume"),
+        (F.col("row_count").eqNullSafe(F.col("_n")) & F.col("content_hash").eqNullSafe(F.col("_h")))
+        .alias("matches_uninterrupted"),
+    )
+
+
+# ---------------------------------------------------------------- decisions
+
+def _failures(t: Tables) -> dict[str, DataFrame]:
+    from compclose.operators.usage import flag_late_usage as late
+
+    _, s, _ = _curated(t)
+    return {
+        "split_totals_100": checks.check_split_totals_by_type(s).select(
+            "comp_period_id", F.col("oppty_id").alias("entity_id")),
+        "effective_overlap": checks.check_effective_overlaps(t.rep_assignments, t.comp_periods)
+        .select("comp_period_id", F.col("rep_id").alias("entity_id")),
+        "inactive_rep_credited": checks.check_inactive_reps(s, t.raw_employees, t.comp_periods)
+        .select("comp_period_id", F.col("rep_id").alias("entity_id")),
+        "late_usage": late(t.raw_usage).select(
+            F.lit(None).cast("string").alias("comp_period_id"),
+            F.col("usage_event_id").alias("entity_id")),
+        "duplicate_invoice_line_id": checks.check_duplicate_invoices(t.raw_invoices).select(
+            F.lit(None).cast("string").alias("comp_period_id"),
+            F.col("invoice_line_id").alias("entity_id")),
+    }
+
+
+def exception_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One routed log of check failures, appended to the exception log table."""
+    from compclose.operators import decisions
+    from compclose.sources.sinks import new_output_dir
+
+    t = Tables(spark, data_dir)
+    log = decisions.exception_log(_failures(t), decisions.routing_table(spark))
+    path = f"{new_output_dir(spark, 'exception_log')}/log"
+    log.write.mode("append").parquet(path)
+    return spark.read.schema(log.schema).parquet(path).select(*log.columns)
+
+
+def go_no_go(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import decisions
+
+    t = Tables(spark, data_dir)
+    _, s, _ = _curated(t)
+    dups = checks.check_duplicate_invoices(t.raw_invoices).select("invoice_line_id")
+    dup_rows = t.raw_invoices.join(dups, "invoice_line_id", "left_semi")
+    return decisions.go_no_go(
+        t.comp_periods, checks.check_split_totals(s),
+        checks.check_inactive_reps(s, t.raw_employees, t.comp_periods), dup_rows,
+    )
+
+
+def signoff_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import decisions
+
+    t = Tables(spark, data_dir)
+    return decisions.signoff_status(recon_spine(spark, data_dir), t.comp_periods)
+
+
+def classify_variances(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import decisions
+
+    t = Tables(spark, data_dir)
+    return decisions.classify_variances(recon_spine(spark, data_dir), t.payouts)
+
+
+def recon_spine_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings, Staged, Credited (eligible), Earned and Paid per period."""
+    from compclose.operators import decisions, earnings
+
+    t = Tables(spark, data_dir)
+    opps, _, c = _curated(t)
+    p = t.comp_periods
+
+    def totals(df: DataFrame, value) -> DataFrame:
+        return df.groupBy("comp_period_id").agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum(value).alias("total_amount"))
+
+    bookings = recon.bookings_total(t.raw_opportunities, p)
+    staged = totals(opps, F.col("amount"))
+    elig = credit.eligible_credit(c, t.raw_employees, p).where("eligible")
+    credited = totals(elig, F.col("credit"))
+    earn = earnings.compute_earnings(
+        credit.eligible_credit(c, t.raw_employees, p), t.rep_assignments, t.comp_plans, p)
+    earned = totals(earn, F.coalesce(F.col("earned"), F.lit(0)))
+    paid = totals(t.payouts, F.coalesce(F.col("earned_paid"), F.lit(0.0)).cast("decimal(38,2)")
+                  + F.coalesce(F.col("adjustment_paid"), F.lit(0.0)).cast("decimal(38,2)"))
+    adj = earnings.approved_adjustments(t.adjustments)
+    adj_totals = totals(adj, F.col("amount").cast("decimal(38,2)"))
+    return decisions.recon_spine_full(bookings, staged, credited, earned, earned, paid,
+                                      adj_totals, p)
+
+
+def fx_rounding_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.operators import decisions
+
+    t = Tables(spark, data_dir)
+    return decisions.fx_rounding_variance(t.raw_opportunities, t.comp_periods)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    from compclose.sources.sinks import new_output_dir
+
+    root = new_output_dir(spark, job)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def stream_invoice_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.streaming import streams
+
+    sink, ckpt = _stream_dirs(spark, "stream_invoice_first_seen")
+    streams.stream_invoice_first_seen(spark, data_dir, sink, ckpt)
+    return streams.read_first_seen(spark, sink)
+
+
+def stream_opportunity_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.streaming import streams
+
+    sink, ckpt = _stream_dirs(spark, "stream_opportunity_upserts")
+    streams.stream_opportunity_upserts(spark, data_dir, sink, ckpt)
+    return streams.read_upserted_fact(spark, sink, Tables(spark, data_dir).comp_periods)
+
+
+def stream_usage_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.streaming import streams
+
+    sink, ckpt = _stream_dirs(spark, "stream_usage_hourly_totals")
+    streams.stream_usage_hourly_totals(spark, data_dir, sink, ckpt)
+    return streams.read_latest_updates(spark, sink, ["window_start"])
+
+
+def stream_usage_late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    from compclose.streaming import streams
+
+    sink, ckpt = _stream_dirs(spark, "stream_usage_late_flags")
+    streams.stream_usage_late_flags(spark, data_dir,
+                                    Tables(spark, data_dir).comp_periods, sink, ckpt)
+    return streams.read_latest_updates(spark, sink, ["comp_period_id"])

@@ -68,6 +68,34 @@ def eligible_credit(credit: DataFrame, raw_employees: DataFrame, periods: DataFr
     hr = rep_hr_status(raw_employees)
     starts = periods.select("comp_period_id", "period_start")
     joined = credit.join(hr, "rep_id", "left").join(dimension(starts), "comp_period_id", "left")
+    return _with_reason(joined)
+
+
+def eligible_credit_as_of(credit: DataFrame, raw_employees: DataFrame,
+                          periods: DataFrame) -> DataFrame:
+    """``eligible_credit`` judged on the HR rows ingested by each credit row's ``lock_ts``.
+
+    The HR status is rebuilt per locked period from the rows known at its lock
+    (HR is a small dimension next to credit; one status row per rep and period).
+    """
+    locks = periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id", "lock_ts")
+    known = raw_employees.join(dimension(locks), F.col("ingest_ts") <= F.col("lock_ts"), "inner")
+    hr = (
+        known.where(F.col("rep_id").isNotNull())
+        .groupBy("comp_period_id", "rep_id")
+        .agg(
+            F.max(F.col("employee_id").isNotNull()).alias("_mapped"),
+            F.max(F.col("active_flag") == F.lit(False)).alias("_inactive"),
+            F.min("termination_date").alias("_first_termination"),
+        )
+    )
+    starts = periods.select("comp_period_id", "period_start")
+    joined = credit.drop("lock_ts").join(hr, ["comp_period_id", "rep_id"], "left").join(
+        dimension(starts), "comp_period_id", "left")
+    return _with_reason(joined)
+
+
+def _with_reason(joined: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.coalesce(F.col("_mapped"), F.lit(False)), F.lit("unmapped"))
         .when(F.coalesce(F.col("_inactive"), F.lit(False)), F.lit("inactive"))
@@ -76,9 +104,7 @@ def eligible_credit(credit: DataFrame, raw_employees: DataFrame, periods: DataFr
             F.lit("terminated"),
         )
     )
-    return joined.withColumn("reason", reason).withColumn(
-        "eligible", F.col("reason").isNull()
-    )
+    return joined.withColumn("reason", reason).withColumn("eligible", F.col("reason").isNull())
 
 
 def rep_credit_by_period(credit: DataFrame) -> DataFrame:
