@@ -365,8 +365,10 @@ def usage_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "usage_daily_rollup")
     write_parquet(rollup.withColumn("usage_month", F.date_format("usage_date", "yyyy-MM")),
                   out, ["usage_month"])
-    return spark.read.schema(rollup.schema.add("usage_month", "string")).parquet(out).select(
-        *rollup.columns)
+    from pyspark.sql import types as T
+
+    schema = T.StructType([*rollup.schema.fields, T.StructField("usage_month", T.StringType())])
+    return spark.read.schema(schema).parquet(out).select(*rollup.columns)
 
 
 def top_usage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
