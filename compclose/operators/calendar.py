@@ -20,14 +20,25 @@ class CalendarError(ValueError):
     """The period dimension is not a valid calendar."""
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only when the table is proven to hold at most ``max_rows``.
 
-    Counting is one cheap job on a dimension; a larger table is returned
-    unhinted, and Spark plans a shuffle join (or an adaptive broadcast of its own).
+    Counting is one cheap job on a dimension (stopped after ``max_rows + 1``
+    rows); a larger table is returned unhinted, and Spark plans a shuffle join
+    (or an adaptive broadcast of its own).  The outcome is remembered per
+    logical plan and the exact files it reads, so a job joining the same
+    dimension several times counts once, while a rewritten table (new files)
+    is counted again.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def dimension(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
