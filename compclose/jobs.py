@@ -70,16 +70,19 @@ def curate_reps_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_opportunity_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per deal: the latest extracted version of each CRM deal, repeats and re-extractions resolved."""
     return curation.latest_opportunity_versions(Tables(spark, data_dir).raw_opportunities)
 
 
 def rep_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective-dated employment status per rep, built from repeated HR extract rows."""
     return curation.rep_status_history(Tables(spark, data_dir).raw_employees)
 
 
 # ---------------------------------------------------------------- credit
 
 def allocate_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit rows: each curated deal's amount times each split's percentage, per rep and period."""
     t = Tables(spark, data_dir)
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
     splits = curation.curate_splits(t.raw_splits, opps)
@@ -87,39 +90,46 @@ def allocate_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rep_credit_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue credit and number of credited deals per rep and period."""
     _, _, c = _curated(Tables(spark, data_dir))
     return credit.rep_credit_by_period(c)
 
 
 def top_reps_by_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten reps with the most Revenue credit in every period."""
     _, _, c = _curated(Tables(spark, data_dir))
     return credit.top_reps_by_credit(credit.rep_credit_by_period(c))
 
 
 def credit_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per territory and period, by the rep's territory in force on the close date."""
     t = Tables(spark, data_dir)
     _, _, c = _curated(t)
     return credit.credit_by_territory(c, t.rep_assignments)
 
 
 def credit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit by period, split type and rep with rollup subtotals, for variance drill-down."""
     _, _, c = _curated(Tables(spark, data_dir))
     return credit.credit_rollup(c)
 
 
 def credit_after_termination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit to reps who left after the period began but before the deal closed."""
     t = Tables(spark, data_dir)
     _, _, c = _curated(t)
     return credit.credit_after_termination(c, t.raw_employees, t.comp_periods)
 
 
 def plan_assignment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited reps with no compensation plan in force at the end of the period."""
     t = Tables(spark, data_dir)
     _, s, _ = _curated(t)
     return credit.plan_assignment_coverage(s, t.rep_assignments, t.comp_periods)
 
 
 def eligible_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit rows marked eligible or excluded, with the exclusion reason."""
     t = Tables(spark, data_dir)
     _, _, c = _curated(t)
     from compclose.sources.sinks import new_output_dir, write_parquet
@@ -148,26 +158,31 @@ def trace_deals(spark: SparkSession, data_dir: str, deal_ids=None) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def check_split_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking check: deals whose split percentages over all types miss 100 by more than 0.01."""
     _, s, _ = _curated(Tables(spark, data_dir))
     return checks.check_split_totals(s)
 
 
 def check_split_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking check: split percentages per deal and split type that miss 100 by more than 0.01."""
     _, s, _ = _curated(Tables(spark, data_dir))
     return checks.check_split_totals_by_type(s)
 
 
 def check_inactive_reps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking check: split credit to reps unmapped in HR, inactive, or gone before the period began."""
     t = Tables(spark, data_dir)
     _, s, _ = _curated(t)
     return checks.check_inactive_reps(s, t.raw_employees, t.comp_periods)
 
 
 def check_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking check: invoice line keys seen more than once, with copy count and summed amount."""
     return checks.check_duplicate_invoices(Tables(spark, data_dir).raw_invoices)
 
 
 def readiness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure count of each of the three blocking checks; the close may go on when all are zero."""
     t = Tables(spark, data_dir)
     _, s, _ = _curated(t)
     return checks.readiness_summary(
@@ -178,29 +193,35 @@ def readiness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_duplicate_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal ids repeated in the CRM extract, with how many distinct versions each carries."""
     return checks.check_duplicate_opportunities(Tables(spark, data_dir).raw_opportunities)
 
 
 def check_duplicate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split rows repeated at the grain of deal, rep and split type."""
     return checks.check_duplicate_splits(Tables(spark, data_dir).raw_splits)
 
 
 def check_duplicate_payout_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll lines repeated for one period and employee (a double-payment risk)."""
     return checks.check_duplicate_payout_lines(Tables(spark, data_dir).payouts)
 
 
 def orphan_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split rows whose deal is absent from the CRM extract."""
     t = Tables(spark, data_dir)
     return checks.orphan_splits(t.raw_splits, t.raw_opportunities)
 
 
 def check_missing_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking check: curated won deals without split rows or without product lines."""
     t = Tables(spark, data_dir)
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
     return checks.check_missing_children(opps, t.raw_splits, t.opportunity_lines)
 
 
 def quarantine_opportunities_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated deals split into held (incomplete) and clean deals."""
     t = Tables(spark, data_dir)
     from compclose.sources.sinks import new_output_dir, write_parquet
 
@@ -214,37 +235,44 @@ def quarantine_opportunities_report(spark: SparkSession, data_dir: str) -> DataF
 
 
 def check_effective_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking check: one rep's assignments of one kind overlapping within a period."""
     t = Tables(spark, data_dir)
     return checks.check_effective_overlaps(t.rep_assignments, t.comp_periods)
 
 
 def hr_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of credited reps per period that map to an active HR employee."""
     t = Tables(spark, data_dir)
     _, s, _ = _curated(t)
     return checks.hr_mapping_coverage(s, t.raw_employees, t.comp_periods)
 
 
 def check_unmapped_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage events whose customer has no account mapping."""
     t = Tables(spark, data_dir)
     return checks.check_unmapped_usage(t.raw_usage, t.account_map)
 
 
 def stage_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM rows whose stage text and closed-won flag disagree."""
     return checks.stage_name_mismatch(Tables(spark, data_dir).raw_opportunities)
 
 
 def currency_code_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal and billing rows with a missing or unclean currency code."""
     t = Tables(spark, data_dir)
     return checks.currency_code_anomalies(t.raw_opportunities, t.raw_invoices)
 
 
 def check_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated deals whose product lines do not add up to the deal amount within a cent."""
     t = Tables(spark, data_dir)
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
     return checks.check_line_totals(opps, t.opportunity_lines)
 
 
 def map_crm_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM users credited on splits matched with HR records; who is on one side only."""
     t = Tables(spark, data_dir)
     return checks.map_crm_users(t.raw_splits, t.raw_employees)
 
@@ -252,58 +280,68 @@ def map_crm_users(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reconciliation
 
 def bookings_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spine stage one: raw closed-won bookings per period."""
     t = Tables(spark, data_dir)
     return recon.bookings_total(t.raw_opportunities, t.comp_periods)
 
 
 def curated_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spine stage two: curated opportunity facts per period."""
     t = Tables(spark, data_dir)
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
     return recon.curated_total(opps, t.comp_periods)
 
 
 def credited_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spine stage three: credit rows and credited amount per period."""
     t = Tables(spark, data_dir)
     _, _, c = _curated(t)
     return recon.credited_total(c, t.comp_periods)
 
 
 def recon_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-stage reconciliation spine per period, each stage against the one before."""
     t = Tables(spark, data_dir)
     opps, _, c = _curated(t)
     return recon.recon_spine(t.raw_opportunities, opps, c, t.comp_periods)
 
 
 def recon_spine_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciliation spine per period and deal currency."""
     t = Tables(spark, data_dir)
     opps, _, c = _curated(t)
     return recon.recon_spine_by_currency(t.raw_opportunities, opps, c, t.comp_periods)
 
 
 def recon_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated-to-credited variance broken down by deal."""
     opps, _, c = _curated(Tables(spark, data_dir))
     return recon.recon_drilldown(opps, c)
 
 
 def bookings_period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated bookings per period with the change from the previous period."""
     t = Tables(spark, data_dir)
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
     return recon.bookings_period_over_period(opps, t.comp_periods)
 
 
 def top_accounts_by_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five accounts with the largest curated bookings in every period."""
     t = Tables(spark, data_dir)
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
     return recon.top_accounts_by_bookings(opps)
 
 
 def bookings_vs_billing_recon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated bookings against invoiced amounts per CRM account and period."""
     t = Tables(spark, data_dir)
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
     return recon.bookings_vs_billing_recon(opps, t.raw_invoices, t.account_map, t.comp_periods)
 
 
 def billing_vs_usage_recon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoiced amounts against metered usage per customer and period."""
     t = Tables(spark, data_dir)
     return recon.billing_vs_usage_recon(t.raw_invoices, t.raw_usage, t.comp_periods)
 
@@ -343,6 +381,7 @@ def _logged(spark: SparkSession, rows: DataFrame, check: str, entity: str, job:
 
 
 def usage_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and amount of usage per period and arrival-lag bucket."""
     from compclose.operators import usage
 
     t = Tables(spark, data_dir)
@@ -350,6 +389,7 @@ def usage_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_by_account_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage totals per CRM account and period via the customer mapping."""
     from compclose.operators import usage
 
     t = Tables(spark, data_dir)
@@ -372,6 +412,7 @@ def usage_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_usage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the most usage amount in every period."""
     from compclose.operators import usage
 
     t = Tables(spark, data_dir)
@@ -379,6 +420,7 @@ def top_usage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_usage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage that arrived after each period's lock against the period's paid earnings."""
     from compclose.operators import usage
 
     t = Tables(spark, data_dir)
@@ -386,6 +428,7 @@ def missing_usage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_usage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate count of distinct usage customers per period (HyperLogLog++)."""
     from compclose.operators import usage
 
     t = Tables(spark, data_dir)
@@ -393,6 +436,7 @@ def approx_distinct_usage_customers(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_usage_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of usage amounts per period."""
     from compclose.operators import usage
 
     t = Tables(spark, data_dir)
@@ -400,6 +444,7 @@ def approx_usage_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def estimate_missing_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of the usage still to arrive after lock against 1% of period earnings."""
     from compclose.operators import usage
 
     t = Tables(spark, data_dir)
@@ -420,6 +465,7 @@ def _earnings(t: Tables) -> DataFrame:
 
 
 def compute_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission per rep and period from eligible credit and the rep's plan tiers."""
     return _earnings(Tables(spark, data_dir))
 
 
@@ -441,6 +487,7 @@ def build_payout_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_earned_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking check: recomputed earnings that differ from the payroll file per period and employee."""
     from compclose.operators import earnings
 
     t = Tables(spark, data_dir)
@@ -448,6 +495,7 @@ def check_earned_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_earnings_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported earnings that disagree with earnings recomputed from the plan tables."""
     from compclose.operators import earnings
 
     t = Tables(spark, data_dir)
@@ -474,6 +522,7 @@ def retro_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_plan_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan rate tables whose tiers do not start at zero, leave gaps or overlap."""
     from compclose.operators import earnings
 
     return earnings.validate_plan_tiers(Tables(spark, data_dir).comp_plans)
@@ -482,12 +531,14 @@ def validate_plan_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- adjustments
 
 def validate_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjustments lacking a reason code, a named Finance approver, a target period or an amount."""
     from compclose.operators import adjustments
 
     return adjustments.validate_adjustments(Tables(spark, data_dir).adjustments)
 
 
 def roll_forward_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved post-close adjustments landed in the next open period, totalled per rep."""
     from compclose.operators import adjustments
 
     t = Tables(spark, data_dir)
@@ -495,12 +546,14 @@ def roll_forward_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjustment_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of approved adjustments per rep across target periods."""
     from compclose.operators import adjustments
 
     return adjustments.adjustment_running_balance(Tables(spark, data_dir).adjustments)
 
 
 def classify_materiality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged adjustment classified by the materiality rule."""
     from compclose.operators import adjustments
 
     t = Tables(spark, data_dir)
@@ -523,6 +576,7 @@ def dedupe_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_lock_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won deals that reached a locked period after its lock, as new or changed deals."""
     from compclose.operators import audit
 
     t = Tables(spark, data_dir)
@@ -600,6 +654,7 @@ def control_total_history(spark: SparkSession, data_dir: str,
 
 
 def audit_sample_deals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible uniform sample of curated won deals per period for audit."""
     from compclose.operators import audit
 
     t = Tables(spark, data_dir)
@@ -608,6 +663,7 @@ def audit_sample_deals(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
 
 def customer_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of billing customers and CRM accounts linked through the mapping."""
     from compclose.operators.graph import customer_account_clusters as clusters
 
     return clusters(Tables(spark, data_dir).account_map)
@@ -735,6 +791,7 @@ def exception_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def go_no_go(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period: go only when blocking checks pass and no material issue is open."""
     from compclose.operators import decisions
 
     t = Tables(spark, data_dir)
@@ -748,6 +805,7 @@ def go_no_go(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signoff_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period: whether sign-off is complete (stages present, variances explained, accrual approved)."""
     from compclose.operators import decisions
 
     t = Tables(spark, data_dir)
@@ -755,6 +813,7 @@ def signoff_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_variances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reconciliation variance classified as acceptable, investigate or blocking."""
     from compclose.operators import decisions
 
     t = Tables(spark, data_dir)
@@ -789,6 +848,7 @@ def recon_spine_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_rounding_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal amounts whose converted value differs from the booked one by rounding only."""
     from compclose.operators import decisions
 
     t = Tables(spark, data_dir)
@@ -805,6 +865,7 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_invoice_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming: first arrival of each invoice line key; later copies dropped."""
     from compclose.streaming import streams
 
     sink, ckpt = _stream_dirs(spark, "stream_invoice_first_seen")
@@ -813,6 +874,7 @@ def stream_invoice_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_opportunity_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming: CRM batches merged into the current won-deal fact by deal id."""
     from compclose.streaming import streams
 
     sink, ckpt = _stream_dirs(spark, "stream_opportunity_upserts")
@@ -821,6 +883,7 @@ def stream_opportunity_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_usage_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming: tumbling-hour usage totals by arrival time."""
     from compclose.streaming import streams
 
     sink, ckpt = _stream_dirs(spark, "stream_usage_hourly_totals")
@@ -829,6 +892,7 @@ def stream_usage_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_usage_late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming: per period, usage events received and events later than 48 hours."""
     from compclose.streaming import streams
 
     sink, ckpt = _stream_dirs(spark, "stream_usage_late_flags")

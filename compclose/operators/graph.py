@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from compclose.sources.sinks import workspace_root
 
 
-def customer_account_clusters(account_map: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per node: node_type, node_id, cluster_id (smallest account id), cluster_size."""
+def customer_account_clusters(account_map: DataFrame) -> DataFrame:
+    """One row per node: node_type, node_id, cluster_id (smallest account id), cluster_size.
+
+    Labels only ever decrease, so propagation stops after at most as many
+    rounds as the longest shortest path in a cluster; no round limit is needed.
+    """
     spark = account_map.sparkSession
     workspace_root(spark)  # makes sure a checkpoint folder is set
     edges = (
@@ -30,9 +34,7 @@ def customer_account_clusters(account_map: DataFrame, max_rounds: int = 100) ->
     )
     # Round 0: a customer's label is its smallest account.
     cust = edges.groupBy("c").agg(F.min("a").alias("label"))
-    rounds = 0
     while True:
-        rounds += 1
         acct = (
             edges.join(cust, "c").groupBy("a").agg(F.min("label").alias("label"))
         )
@@ -46,7 +48,7 @@ def customer_account_clusters(account_map: DataFrame, max_rounds: int = 100) ->
             .count()
         )
         cust = new_cust
-        if not changed or rounds >= max_rounds:
+        if not changed:
             break
     acct = edges.join(cust, "c").groupBy("a").agg(F.min("label").alias("label"))
     nodes = cust.select(F.lit("customer").alias("node_type"), F.col("c").alias("node_id"),
