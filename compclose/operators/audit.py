@@ -146,34 +146,22 @@ def table_manifest(tables: dict[str, tuple[DataFrame, object]], run_id: str, run
     )
 
 
-def audit_sample_deals(opportunities: DataFrame, seed: int = 42, size: int = 25,
-                       oversample: float = 4.0) -> DataFrame:
+def audit_sample_deals(opportunities: DataFrame, seed: int = 42, size: int = 25) -> DataFrame:
     """Uniform sample of ``size`` distinct deals per period, reproducible by ``seed``.
 
-    Each deal gets a seeded uniform key; the sample is the ``size`` smallest
-    keys of its period (uniform without replacement).  To avoid ranking a
-    whole period in one task, only deals whose key falls under an expected
-    ``oversample * size`` cut are ranked; a period where the cut yields too few
-    candidates (a rare event) ranks all of its deals instead, so the result is
-    always exact.
+    Each deal gets a seeded uniform key (a hash of seed and deal id); the
+    sample is the ``size`` smallest keys of its period, a uniform sample
+    without replacement.  The rank filter lets Spark keep only the ``size``
+    best rows per period inside every task before the shuffle (a partial
+    group limit), so no task ever ranks a whole period.
     """
     pop = opportunities.select("comp_period_id", "oppty_id").distinct()
     u = (F.xxhash64(F.lit(seed), F.col("oppty_id")).bitwiseAND(F.lit((1 << 53) - 1))
          .cast("double") / float(1 << 53))
-    pop = pop.withColumn("_u", u)
-    n = pop.groupBy("comp_period_id").agg(F.count(F.lit(1)).alias("_n"))
-    with_n = pop.join(n, "comp_period_id")
-    cut = F.least(F.lit(1.0), F.lit(oversample * size) / F.col("_n"))
-    cand = with_n.where(F.col("_u") < cut)
-    got = cand.groupBy("comp_period_id").agg(F.count(F.lit(1)).alias("_got"))
-    short = n.join(got, "comp_period_id", "left").where(
-        F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_n"), F.lit(size))
-    ).select("comp_period_id")
-    fallback = with_n.join(short, "comp_period_id", "left_semi")
-    ranked_input = cand.join(short, "comp_period_id", "left_anti").unionByName(fallback)
     w = Window.partitionBy("comp_period_id").orderBy("_u", "oppty_id")
     return (
-        ranked_input.withColumn("_rank", F.row_number().over(w))
+        pop.withColumn("_u", u)
+        .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") <= size)
         .select("comp_period_id", "oppty_id")
     )

@@ -131,41 +131,46 @@ def top_reps_by_credit(rep_credit: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def assignment_on(
-    keys: DataFrame, assignments: DataFrame, kind: str, date_col: str, out_col: str
+def with_assignment(
+    df: DataFrame, key_cols: list[str], assignments: DataFrame, kind: str, date_col: str,
+    out_col: str, value_col: str = "value",
 ) -> DataFrame:
-    """For distinct (rep_id, date) keys, the value of the rep's ``kind`` assignment on that date.
+    """``df`` (unique on ``key_cols``, which include rep_id) with the rep's ``kind`` value on ``date_col``.
 
     Covering means effective_start <= date and effective_end NULL or >= date.
     Among several, the latest start wins, then the smallest assignment id; none
-    gives NULL.  The join is an equi-join on rep with the date range as a
-    residual filter, and the winner is picked by a partial aggregate.
+    gives NULL.  One pass: a left join on rep with the date range as a residual
+    filter, then a grouping by the key that picks the winner.  The grouping is
+    clustered by rep like the join, so it adds no shuffle, and ``df`` is read
+    once (a second branch over ``df`` would recompute it).
     """
     a = assignments.where(F.col("kind") == kind).select(
         F.col("rep_id").alias("_a_rep"),
         F.col("assignment_id").alias("_a_id"),
-        F.col("value").alias("_a_value"),
+        F.col(value_col).alias("_a_value"),
         F.col("effective_start").alias("_a_start"),
         F.col("effective_end").alias("_a_end"),
     )
-    k = keys.select("rep_id", date_col).distinct()
-    cover = k.join(
+    cover = df.join(
         a,
         (F.col("rep_id") == F.col("_a_rep"))
         & (F.col("_a_start") <= F.col(date_col))
         & (F.col("_a_end").isNull() | (F.col("_a_end") >= F.col(date_col))),
-        "inner",
+        "left",
     )
-    best = cover.groupBy("rep_id", date_col).agg(
-        F.min(
-            F.struct(
-                (-F.datediff(F.col("_a_start"), F.lit("1970-01-01").cast("date"))).alias("_o1"),
-                F.col("_a_id").alias("_o2"),
-                F.col("_a_value").alias("v"),
-            )
-        ).alias("_best")
+    # A matched row always has a start date; an unmatched one gives no candidate.
+    ranked = F.when(
+        F.col("_a_start").isNotNull(),
+        F.struct(
+            (-F.datediff(F.col("_a_start"), F.lit("1970-01-01").cast("date"))).alias("_o1"),
+            F.col("_a_id").alias("_o2"),
+            F.col("_a_value").alias("v"),
+        ),
     )
-    return best.select("rep_id", date_col, F.col("_best.v").alias(out_col))
+    # Non-key columns depend on the key alone, so any value of the group is the value.
+    carried = [F.any_value(c).alias(c) for c in df.columns if c not in key_cols]
+    best = cover.groupBy(*key_cols).agg(*carried, F.min(ranked).alias("_best"))
+    return best.select(*df.columns, F.col("_best.v").alias(out_col))
 
 
 def credit_by_territory(credit: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -178,9 +183,9 @@ def credit_by_territory(credit: DataFrame, assignments: DataFrame) -> DataFrame:
         F.sum("credit").alias("_credit"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    terr = assignment_on(per_key, assignments, "territory", "close_date", "territory")
     # Rows of a NULL rep or date find no assignment and keep a NULL territory.
-    with_t = per_key.join(terr, ["rep_id", "close_date"], "left")
+    with_t = with_assignment(per_key, ["comp_period_id", "rep_id", "close_date"], assignments,
+                             "territory", "close_date", "territory")
     return with_t.groupBy("comp_period_id", "territory").agg(
         F.sum("_credit").cast(CREDIT).alias("credit"),
         F.sum("_rows").cast("bigint").alias("credit_rows"),
@@ -235,18 +240,9 @@ def plan_assignment_coverage(splits: DataFrame, assignments: DataFrame, periods:
         .agg(F.count(F.lit(1)).alias("credit_rows"))
     )
     ends = periods.select("comp_period_id", "period_end")
-    plans = assignments.where(F.col("kind") == "plan").select(
-        F.col("rep_id").alias("_rep"), "effective_start", "effective_end"
-    )
     with_end = per_rep.join(dimension(ends), "comp_period_id", "inner")
-    covered = with_end.join(
-        plans,
-        (F.col("rep_id") == F.col("_rep"))
-        & (F.col("effective_start") <= F.col("period_end"))
-        & (F.col("effective_end").isNull() | (F.col("effective_end") >= F.col("period_end"))),
-        "left_semi",
-    )
-    return with_end.join(covered.select("comp_period_id", "rep_id"),
-                         ["comp_period_id", "rep_id"], "left_anti").select(
+    with_plan = with_assignment(with_end, ["comp_period_id", "rep_id"], assignments, "plan",
+                                "period_end", "_plan", value_col="assignment_id")
+    return with_plan.where(F.col("_plan").isNull()).select(
         "comp_period_id", "rep_id", "credit_rows"
     )

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from compclose.functions.money import cents
 from compclose.operators.calendar import dimension
-from compclose.operators.credit import assignment_on
+from compclose.operators.credit import with_assignment
 from compclose.operators.curation import newest_first, pick_first
 from compclose.policy import DEFAULT_POLICY, Policy
 
@@ -61,12 +61,12 @@ def compute_earnings(eligible: DataFrame, assignments: DataFrame, comp_plans: Da
     credit = rep_period_credit(eligible)
     ends = dimension(periods.select("comp_period_id", "period_end"))
     keyed = credit.join(ends, "comp_period_id")
-    plan = assignment_on(keyed, assignments, "plan", "period_end", "plan_id")
-    with_plan = keyed.join(plan, ["rep_id", "period_end"], "left")
+    with_plan = with_assignment(keyed, ["comp_period_id", "rep_id"], assignments, "plan",
+                                "period_end", "plan_id")
 
     tiers = dimension(plan_tiers(comp_plans))
     comp_credit = with_plan.select(
-        "comp_period_id", "rep_id", "plan_id",
+        "comp_period_id", "rep_id", "plan_id", "new_business_credit", "overlay_credit",
         F.explode(
             F.array(
                 F.struct(F.lit("new_business").alias("component"),
@@ -75,21 +75,27 @@ def compute_earnings(eligible: DataFrame, assignments: DataFrame, comp_plans: Da
                          F.col("overlay_credit").alias("c")),
             )
         ).alias("_cc"),
-    ).select("comp_period_id", "rep_id", "plan_id", "_cc.component",
-             F.col("_cc.c").cast("decimal(24,8)").alias("c"))
+    ).select("comp_period_id", "rep_id", "plan_id", "new_business_credit", "overlay_credit",
+             "_cc.component", F.col("_cc.c").cast("decimal(24,8)").alias("c"))
     paid_in_tier = F.greatest(
         F.lit(Decimal(0)),
         F.least(F.col("c"), F.coalesce(F.col("tier_to"), F.col("c"))) - F.col("tier_from"),
     )
     rate = F.col("rate_pct") * F.lit(Decimal("0.01"))
-    tiered = comp_credit.join(tiers, ["plan_id", "component"], "inner").withColumn(
+    # Left join: a rep without a plan (or a component without tiers) keeps its
+    # row and earns nothing; the per-rep grouping below then restores one row
+    # per period and rep without a second pass over the credit.
+    tiered = comp_credit.join(tiers, ["plan_id", "component"], "left").withColumn(
         "_pay", F.when(F.col("c") > F.col("threshold"), rate * paid_in_tier)
         .otherwise(F.lit(Decimal(0)))
     )
-    per_rep = tiered.groupBy("comp_period_id", "rep_id").agg(
-        F.sum("_pay").alias("_gross"), F.min("period_cap").alias("_cap")
+    out = tiered.groupBy("comp_period_id", "rep_id").agg(
+        F.any_value("plan_id").alias("plan_id"),
+        F.any_value("new_business_credit").alias("new_business_credit"),
+        F.any_value("overlay_credit").alias("overlay_credit"),
+        F.sum("_pay").alias("_gross"),
+        F.min("period_cap").alias("_cap"),
     )
-    out = with_plan.join(per_rep, ["comp_period_id", "rep_id"], "left")
     gross = F.coalesce(F.col("_gross"), F.lit(Decimal(0)))
     capped = F.when(F.col("_cap").isNull(), gross).otherwise(F.least(gross, F.col("_cap")))
     earned = F.when(F.col("plan_id").isNotNull(), F.round(capped, 2).cast("decimal(18,2)"))

@@ -70,9 +70,15 @@ def test_audit_sample_is_a_reproducible_subset(spark, root, dataset):
     for p, _ in a:
         counts[p] = counts.get(p, 0) + 1
     assert counts == {p: min(25, n) for p, n in sizes.items()}
-    # the fallback path (oversample too small) gives a full sample as well
-    c = audit.audit_sample_deals(opps, seed=7, oversample=0.01).collect()
-    assert sorted(tuple(r) for r in c) == sorted(a)
+    # brute force: rank every deal of a period by the same seeded key in Python
+    keyed = opps.select("comp_period_id", "oppty_id").distinct().withColumn(
+        "_u", F.xxhash64(F.lit(7), F.col("oppty_id")).bitwiseAND(F.lit((1 << 53) - 1))
+    ).collect()
+    by_period = {}
+    for r in keyed:
+        by_period.setdefault(r.comp_period_id, []).append((r._u, r.oppty_id))
+    expected = {(p, o) for p, rows in by_period.items() for _, o in sorted(rows)[:25]}
+    assert set(a) == expected
 
 
 def _components(edges):
