@@ -472,10 +472,14 @@ def compute_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_payout_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payout lines written as CSV (one folder per period) plus the unmapped-rep exceptions."""
     from compclose.operators import earnings
-    from compclose.sources.sinks import new_output_dir
+    from compclose.sources.sinks import new_output_dir, workspace_root
 
     t = Tables(spark, data_dir)
-    lines, unmapped = earnings.payout_lines(_earnings(t), t.adjustments, t.raw_employees)
+    # Both outputs derive from the earnings; keep them (one row per period and
+    # rep) in the shared checkpoint folder so the credit pipeline runs once.
+    workspace_root(spark)
+    lines, unmapped = earnings.payout_lines(_earnings(t).checkpoint(), t.adjustments,
+                                            t.raw_employees)
     out = new_output_dir(spark, "payout_file")
     lines.write.mode("errorifexists").partitionBy("comp_period_id").option("header", True).csv(
         f"{out}/payouts")
@@ -823,6 +827,7 @@ def classify_variances(spark: SparkSession, data_dir: str) -> DataFrame:
 def recon_spine_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, Staged, Credited (eligible), Earned and Paid per period."""
     from compclose.operators import decisions, earnings
+    from compclose.sources.sinks import workspace_root
 
     t = Tables(spark, data_dir)
     opps, _, c = _curated(t)
@@ -834,10 +839,16 @@ def recon_spine_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bookings = recon.bookings_total(t.raw_opportunities, p)
     staged = totals(opps, F.col("amount"))
-    elig = credit.eligible_credit(c, t.raw_employees, p).where("eligible")
-    credited = totals(elig, F.col("credit"))
-    earn = earnings.compute_earnings(
-        credit.eligible_credit(c, t.raw_employees, p), t.rep_assignments, t.comp_plans, p)
+    # Credited and Earned both start from eligible credit per period and rep:
+    # reduce the credit rows once and keep that (small) table in the shared
+    # checkpoint folder, so neither stage recomputes the credit pipeline.
+    workspace_root(spark)
+    summary = earnings.rep_credit_summary(
+        credit.eligible_credit(c, t.raw_employees, p)).checkpoint()
+    credited = summary.groupBy("comp_period_id").agg(
+        F.sum("credit_rows").alias("row_count"), F.sum("credit").alias("total_amount"))
+    earn = earnings.earnings_from_credit(
+        earnings.component_credit(summary), t.rep_assignments, t.comp_plans, p)
     earned = totals(earn, F.coalesce(F.col("earned"), F.lit(0)))
     paid = totals(t.payouts, F.coalesce(F.col("earned_paid"), F.lit(0.0)).cast("decimal(38,2)")
                   + F.coalesce(F.col("adjustment_paid"), F.lit(0.0)).cast("decimal(38,2)"))

@@ -37,11 +37,19 @@ def plan_tiers(comp_plans: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def rep_period_credit(eligible: DataFrame) -> DataFrame:
-    """Eligible credit per period and rep, split into new-business and overlay credit."""
-    e = eligible.where(F.col("eligible") & F.col("split_type").isin(*COMPONENT_OF_SPLIT_TYPE))
+def rep_credit_summary(eligible: DataFrame) -> DataFrame:
+    """Eligible credit per period and rep: rows and credit of every split type, and per component.
+
+    ``typed_rows`` counts the rows of split types that map to a plan component;
+    a rep with none has nothing a plan pays on.
+    """
+    e = eligible.where(F.col("eligible"))
+    typed = F.col("split_type").isin(*COMPONENT_OF_SPLIT_TYPE)
     zero = F.lit(0).cast(CREDIT)
     return e.groupBy("comp_period_id", "rep_id").agg(
+        F.count(F.lit(1)).alias("credit_rows"),
+        F.sum("credit").alias("credit"),
+        F.count(F.when(typed, 1)).alias("typed_rows"),
         F.coalesce(F.sum(F.when(F.col("split_type") == "Revenue", F.col("credit"))), zero)
         .alias("new_business_credit"),
         F.coalesce(F.sum(F.when(F.col("split_type") == "Overlay", F.col("credit"))), zero)
@@ -49,6 +57,18 @@ def rep_period_credit(eligible: DataFrame) -> DataFrame:
     )
 
 
+def rep_period_credit(eligible: DataFrame) -> DataFrame:
+    """Eligible credit per period and rep, split into new-business and overlay credit."""
+    return component_credit(rep_credit_summary(eligible))
+
+
+def component_credit(summary: DataFrame) -> DataFrame:
+    """The reps of a credit summary that hold component credit, with that credit."""
+    return summary.where(F.col("typed_rows") > 0).select(
+        "comp_period_id", "rep_id", "new_business_credit", "overlay_credit"
+    )
+
+
 def compute_earnings(eligible: DataFrame, assignments: DataFrame, comp_plans: DataFrame,
                      periods: DataFrame) -> DataFrame:
     """Commission per period and rep from eligible credit and the rep's plan.
@@ -58,7 +78,12 @@ def compute_earnings(eligible: DataFrame, assignments: DataFrame, comp_plans: Da
     exceeds the threshold; otherwise each marginal tier pays its rate on the
     credit inside it.  Earnings are capped per period and rounded to cents once.
     """
-    credit = rep_period_credit(eligible)
+    return earnings_from_credit(rep_period_credit(eligible), assignments, comp_plans, periods)
+
+
+def earnings_from_credit(credit: DataFrame, assignments: DataFrame, comp_plans: DataFrame,
+                         periods: DataFrame) -> DataFrame:
+    """``compute_earnings`` on credit already reduced per period and rep (``rep_period_credit``)."""
     ends = dimension(periods.select("comp_period_id", "period_end"))
     keyed = credit.join(ends, "comp_period_id")
     with_plan = with_assignment(keyed, ["comp_period_id", "rep_id"], assignments, "plan",
