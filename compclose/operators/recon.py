@@ -108,35 +108,40 @@ def recon_spine_by_currency(raw_opportunities: DataFrame, opportunities: DataFra
                             credit: DataFrame, periods: DataFrame) -> DataFrame:
     """The spine with deal currency as an extra key (as stored; NULL its own value).
 
-    Every (period, currency) with a raw won row gets all three stages.
+    Every (period, currency) with a raw won row gets all three stages.  The
+    three stage aggregates are stacked once and widened per key with
+    conditional sums, so no stage is read twice and the variances come from
+    the wide row without a window.
     """
     keys = ["comp_period_id", "currency"]
-    s1 = bookings_total(raw_opportunities, periods, ("currency",))
-    s2 = curated_total(opportunities, periods, ("currency",))
-    s3 = credited_total(credit, periods, ("currency",))
-    grid = s1.select(*keys).distinct()
-
-    def fill(s: DataFrame, stage: str) -> DataFrame:
-        j = grid.join(
-            s.select(F.col("comp_period_id").alias("_p"), F.col("currency").alias("_c"),
-                     "row_count", "total_amount"),
-            (F.col("comp_period_id") == F.col("_p")) & F.col("currency").eqNullSafe(F.col("_c")),
-            "left",
-        )
-        return j.select(
-            *keys, F.lit(stage).alias("stage"),
-            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-            F.col("total_amount").cast(TOTAL).alias("total_amount"),
-        )
-
     stages = [
-        s1,
-        fill(s2, "CURATED_OPPORTUNITY_FACT"),
-        fill(s3, "CREDITED_SPLIT_PROXY"),
+        bookings_total(raw_opportunities, periods, ("currency",)),
+        curated_total(opportunities, periods, ("currency",)),
+        credited_total(credit, periods, ("currency",)),
     ]
-    return stack_spine(stages, keys).select(
-        *keys, "stage", "row_count", "total_amount", "variance_to_prev"
-    )
+    stacked = reduce(DataFrame.unionByName, [
+        s.select(*keys, F.lit(i).alias("_o"), "row_count", "total_amount")
+        for i, s in enumerate(stages, start=1)
+    ])
+    per_stage = []
+    for i in range(1, len(stages) + 1):
+        this = F.col("_o") == i
+        per_stage += [F.sum(F.when(this, F.col("row_count"))).alias(f"_n{i}"),
+                      F.sum(F.when(this, F.col("total_amount"))).alias(f"_t{i}")]
+    wide = stacked.groupBy(*keys).agg(
+        F.max(F.col("_o") == 1).alias("_raw"), *per_stage
+    ).where(F.col("_raw"))
+    rows = F.array(*[
+        F.struct(
+            F.lit(name).alias("stage"),
+            F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.col(f"_t{i}").cast(TOTAL).alias("total_amount"),
+            (F.col(f"_t{i}") - F.col(f"_t{i - 1}")).cast(TOTAL).alias("variance_to_prev")
+            if i > 1 else F.lit(None).cast(TOTAL).alias("variance_to_prev"),
+        )
+        for name, i in STAGES.items()
+    ])
+    return wide.select(*keys, F.explode(rows).alias("_s")).select(*keys, "_s.*")
 
 
 def recon_drilldown(opportunities: DataFrame, credit: DataFrame) -> DataFrame:
