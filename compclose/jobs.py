@@ -22,7 +22,7 @@ def _curated(t: Tables):
     """Curated deals, curated splits and credit rows of every period."""
     opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
     splits = curation.curate_splits(t.raw_splits, opps)
-    return opps, splits, credit.credit_rows(opps, splits)
+    return opps, splits, credit.credit_from_raw_splits(t.raw_splits, opps)
 
 
 # ---------------------------------------------------------------- curation

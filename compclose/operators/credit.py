@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from compclose.functions.money import credit_amount
+from compclose.functions.money import credit_amount, pct4
 from compclose.operators.calendar import dimension
 
 CREDIT = "decimal(38,6)"
@@ -33,6 +33,30 @@ def credit_rows(opportunities: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def credit_from_raw_splits(raw_splits: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """The rows of ``credit_rows(opportunities, curate_splits(raw_splits, opportunities))``, reading the deals once.
+
+    A curated split pairs a raw split with one of the k rows its deal has in a
+    period, and its credit rows pair it again with each of those k rows; so
+    every (raw split, deal row) pair occurs exactly k times.  The deals are
+    hash-partitioned by deal id once: the count of k per deal and period and
+    the join with the splits both run on that partitioning, and the k copies
+    are generated in place (k is 1 unless a deal row is repeated).
+    """
+    deals = opportunities.select(
+        "comp_period_id", "oppty_id", "amount", "close_date", "account_id", "currency"
+    ).repartition("oppty_id")
+    k = F.count(F.lit(1)).over(Window.partitionBy("oppty_id", "comp_period_id"))
+    s = raw_splits.select("oppty_id", "rep_id", "split_type",
+                          pct4("split_pct").alias("split_pct"))
+    pairs = s.join(deals.withColumn("_k", k), "oppty_id", "inner")
+    return pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_k")))).select(
+        "comp_period_id", "oppty_id", "rep_id", "split_type", "split_pct",
+        "amount", "close_date", "account_id", "currency",
+        credit_amount("amount", "split_pct").alias("credit"),
+    )
+
+
 def allocate_credit(opportunities: DataFrame, splits: DataFrame) -> DataFrame:
     """Credit per split row: the split's columns and ``credited_amount_proxy``."""
     return credit_rows(opportunities, splits).select(

@@ -237,6 +237,21 @@ def test_credit_laws(spark, root, dataset):
         assert r.v == v3[r.comp_period_id]
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_single_read_credit_equals_pairwise_credit(spark, root, dataset):
+    t = Tables(spark, str(root / dataset))
+    opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
+    # Repeat one deal row three times so every credit row of it occurs nine times.
+    with_splits = opps.join(t.raw_splits.select("oppty_id"), "oppty_id", "left_semi")
+    one = with_splits.orderBy("oppty_id", "comp_period_id").limit(1)
+    opps = opps.unionByName(one).unionByName(one)
+    pairwise = credit.credit_rows(opps, curation.curate_splits(t.raw_splits, opps))
+    single = credit.credit_from_raw_splits(t.raw_splits, opps)
+    assert single.columns == pairwise.columns
+    assert single.exceptAll(pairwise).count() == 0
+    assert pairwise.exceptAll(single).count() == 0
+
+
 def test_results_survive_repartitioning(spark, root):
     from compclose.operators import checks
     t = Tables(spark, str(root / "odd"))
