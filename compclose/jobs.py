@@ -490,6 +490,14 @@ def build_payout_file(spark: SparkSession, data_dir: str) -> DataFrame:
         *lines.columns)
 
 
+def rep_commission_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period and rep: credit, earnings, approved adjustments and payout in one statement."""
+    from compclose.operators import earnings
+
+    t = Tables(spark, data_dir)
+    return earnings.rep_commission_statement(_earnings(t), t.adjustments, t.raw_employees)
+
+
 def check_earned_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocking check: recomputed earnings that differ from the payroll file per period and employee."""
     from compclose.operators import earnings

@@ -189,6 +189,40 @@ def payout_lines(earnings: DataFrame, adjustments: DataFrame,
     return lines, unmapped
 
 
+def rep_commission_statement(earnings: DataFrame, adjustments: DataFrame,
+                             raw_employees: DataFrame) -> DataFrame:
+    """Per period and rep: credit, earnings, approved adjustments and payout, in one row.
+
+    The statement a rep reads and disputes from.  Rows are the reps with
+    component credit (the earnings rows) and the reps with approved
+    adjustments targeting the period, joined on (period, rep); the payout is
+    earned (NULL as 0) plus the adjustments.  The employee id is the rep's
+    current HR mapping (NULL when unmapped), from a one-row-per-rep dimension.
+    """
+    adj = (
+        approved_adjustments(adjustments)
+        .groupBy("comp_period_id", "rep_id")
+        .agg(
+            F.coalesce(F.sum(cents("amount")), F.lit(0)).cast(MONEY2).alias("adjustment_amount"),
+            F.count(F.lit(1)).alias("adjustment_count"),
+        )
+    )
+    j = earnings.join(adj, ["comp_period_id", "rep_id"], "full_outer")
+    emp = dimension(rep_employee(raw_employees))
+    j = j.join(emp, "rep_id", "left")
+    zero = F.lit(0).cast(MONEY2)
+    return j.select(
+        "comp_period_id", "rep_id", "employee_id", "plan_id",
+        F.col("new_business_credit").cast(CREDIT).alias("new_business_credit"),
+        F.col("overlay_credit").cast(CREDIT).alias("overlay_credit"),
+        F.col("earned").cast(MONEY2).alias("earned"),
+        F.coalesce(F.col("adjustment_amount"), zero).alias("adjustment_amount"),
+        F.coalesce(F.col("adjustment_count"), F.lit(0)).cast("bigint").alias("adjustment_count"),
+        (F.coalesce(F.col("earned"), zero) + F.coalesce(F.col("adjustment_amount"), zero))
+        .cast(MONEY2).alias("payout_amount"),
+    )
+
+
 def check_earned_vs_paid(earnings: DataFrame, raw_employees: DataFrame, payouts: DataFrame,
                          periods: DataFrame) -> DataFrame:
     """Per locked period and employee, recomputed earnings that differ from earnings paid."""
