@@ -498,6 +498,15 @@ def rep_commission_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings.rep_commission_statement(_earnings(t), t.adjustments, t.raw_employees)
 
 
+def payout_variance_by_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per locked period and employee: computed earned and adjustments against the payroll file."""
+    from compclose.operators import earnings
+
+    t = Tables(spark, data_dir)
+    lines, _ = earnings.payout_lines(_earnings(t), t.adjustments, t.raw_employees)
+    return earnings.payout_variance_by_employee(lines, t.payouts, t.comp_periods)
+
+
 def check_earned_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocking check: recomputed earnings that differ from the payroll file per period and employee."""
     from compclose.operators import earnings

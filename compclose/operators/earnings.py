@@ -223,6 +223,46 @@ def rep_commission_statement(earnings: DataFrame, adjustments: DataFrame,
     )
 
 
+def payout_variance_by_employee(lines: DataFrame, payouts: DataFrame,
+                                periods: DataFrame) -> DataFrame:
+    """Per locked period and employee: computed payout against the payroll file, by part.
+
+    ``lines`` are the computed payout lines (``payout_lines``).  Payroll lines
+    of unknown (NULL) employees are left out, as in the earned-vs-paid check.
+    Variances are paid minus computed (NULL as 0); ``status`` is 'match',
+    'adjustment_differs' (earned agrees, adjustments do not) or
+    'earned_differs'.
+    """
+    locked = dimension(periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id"))
+    expected = lines.join(locked, "comp_period_id").select(
+        "comp_period_id", "employee_id", "earned_amount", "adjustment_amount")
+    paid = (
+        payouts.where(F.col("employee_id").isNotNull())
+        .join(locked, "comp_period_id")
+        .groupBy("comp_period_id", "employee_id")
+        .agg(F.sum(cents("earned_paid")).cast(MONEY2).alias("paid_earned"),
+             F.sum(cents("adjustment_paid")).cast(MONEY2).alias("paid_adjustment"))
+    )
+    j = expected.join(paid, ["comp_period_id", "employee_id"], "full_outer")
+    zero = F.lit(0).cast(MONEY2)
+    ev = (F.coalesce("paid_earned", zero) - F.coalesce("earned_amount", zero)).cast(MONEY2)
+    av = (F.coalesce("paid_adjustment", zero) - F.coalesce("adjustment_amount", zero)).cast(MONEY2)
+    out = j.select(
+        "comp_period_id", "employee_id",
+        F.col("earned_amount").alias("computed_earned"), "paid_earned",
+        F.col("adjustment_amount").alias("computed_adjustment"), "paid_adjustment",
+        ev.alias("earned_variance"), av.alias("adjustment_variance"),
+    )
+    return out.withColumn(
+        "payout_variance", (F.col("earned_variance") + F.col("adjustment_variance")).cast(MONEY2)
+    ).withColumn(
+        "status",
+        F.when(F.col("earned_variance") != 0, F.lit("earned_differs"))
+        .when(F.col("adjustment_variance") != 0, F.lit("adjustment_differs"))
+        .otherwise(F.lit("match")),
+    )
+
+
 def check_earned_vs_paid(earnings: DataFrame, raw_employees: DataFrame, payouts: DataFrame,
                          periods: DataFrame) -> DataFrame:
     """Per locked period and employee, recomputed earnings that differ from earnings paid."""
