@@ -507,6 +507,14 @@ def payout_variance_by_employee(spark: SparkSession, data_dir: str) -> DataFrame
     return earnings.payout_variance_by_employee(lines, t.payouts, t.comp_periods)
 
 
+def commission_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per open period: credited reps, credit so far and the commission to accrue on it."""
+    from compclose.operators import earnings
+
+    t = Tables(spark, data_dir)
+    return earnings.commission_accrual(_earnings(t), t.comp_periods)
+
+
 def check_earned_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocking check: recomputed earnings that differ from the payroll file per period and employee."""
     from compclose.operators import earnings

@@ -263,6 +263,33 @@ def payout_variance_by_employee(lines: DataFrame, payouts: DataFrame,
     )
 
 
+def commission_accrual(earnings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per open period (no lock yet): the commission to accrue from credit so far.
+
+    Sums the recomputed earnings of every credited rep; reps with no plan in
+    force accrue nothing and are counted, so Finance sees what the estimate
+    leaves out.  Every open period appears, with zeros when nothing is credited.
+    """
+    open_periods = dimension(periods.where(F.col("lock_ts").isNull()).select("comp_period_id"))
+    per = earnings.groupBy("comp_period_id").agg(
+        F.count(F.lit(1)).alias("_reps"),
+        F.count(F.when(F.col("plan_id").isNull(), 1)).alias("_no_plan"),
+        F.sum("new_business_credit").alias("_nb"),
+        F.sum("overlay_credit").alias("_ov"),
+        F.sum(F.coalesce(F.col("earned"), F.lit(0))).alias("_earned"),
+    )
+    zero2 = F.lit(0).cast(MONEY2)
+    zero6 = F.lit(0).cast(CREDIT)
+    return open_periods.join(per, "comp_period_id", "left").select(
+        "comp_period_id",
+        F.coalesce("_reps", F.lit(0)).cast("bigint").alias("credited_reps"),
+        F.coalesce("_no_plan", F.lit(0)).cast("bigint").alias("reps_without_plan"),
+        F.coalesce(F.col("_nb").cast(CREDIT), zero6).alias("new_business_credit"),
+        F.coalesce(F.col("_ov").cast(CREDIT), zero6).alias("overlay_credit"),
+        F.coalesce(F.col("_earned").cast(MONEY2), zero2).alias("accrued_earnings"),
+    )
+
+
 def check_earned_vs_paid(earnings: DataFrame, raw_employees: DataFrame, payouts: DataFrame,
                          periods: DataFrame) -> DataFrame:
     """Per locked period and employee, recomputed earnings that differ from earnings paid."""
