@@ -83,10 +83,8 @@ def rep_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit rows: each curated deal's amount times each split's percentage, per rep and period."""
-    t = Tables(spark, data_dir)
-    opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
-    splits = curation.curate_splits(t.raw_splits, opps)
-    return credit.allocate_credit(opps, splits)
+    _, _, c = _curated(Tables(spark, data_dir))
+    return credit.allocation(c)
 
 
 def rep_credit_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,12 @@ def credit_from_raw_splits(raw_splits: DataFrame, opportunities: DataFrame) -> D
 
 def allocate_credit(opportunities: DataFrame, splits: DataFrame) -> DataFrame:
     """Credit per split row: the split's columns and ``credited_amount_proxy``."""
-    return credit_rows(opportunities, splits).select(
+    return allocation(credit_rows(opportunities, splits))
+
+
+def allocation(credit: DataFrame) -> DataFrame:
+    """Credit rows (``credit_rows`` or ``credit_from_raw_splits``) as the allocation report."""
+    return credit.select(
         "comp_period_id", "oppty_id", "rep_id", "split_type", "split_pct",
         F.col("credit").cast(CREDIT).alias("credited_amount_proxy"),
     )

@@ -48,3 +48,42 @@ def test_curation_reads_only_needed_columns(spark, root):
     for line in plan.splitlines():
         if "FileScan parquet" in line and "raw_opportunities" in line:
             assert "stage_name" not in line and "ingest_ts" not in line
+
+
+def _scans(plan: str, table: str) -> int:
+    return sum(1 for line in plan.splitlines()
+               if "FileScan parquet" in line and f"/{table}.parquet" in line)
+
+
+# Upper bounds on how often a report reads each fact: a DataFrame used by two
+# branches is recomputed, so these guard against plans that re-read facts.
+SCAN_BOUNDS = [
+    ("allocate_credit", "raw_opportunities", 1),
+    ("allocate_credit", "raw_splits", 1),
+    ("compute_earnings", "raw_opportunities", 1),
+    ("compute_earnings", "raw_splits", 1),
+    ("recon_spine_full", "raw_opportunities", 2),
+    ("recon_spine_full", "raw_splits", 1),
+    ("recon_spine", "raw_opportunities", 3),
+    ("recon_spine_by_currency", "raw_opportunities", 3),
+    ("audit_sample_deals", "raw_opportunities", 1),
+    ("credit_by_territory", "raw_splits", 1),
+]
+
+
+@pytest.mark.parametrize("name,table,bound", SCAN_BOUNDS)
+def test_facts_are_not_reread(spark, root, name, table, bound):
+    plan = _plan(getattr(jobs, name)(spark, str(root / "sf0.001")))
+    assert _scans(plan, table) <= bound
+
+
+def test_trace_job_filter_reaches_both_scans(spark, root):
+    from compclose.operators import credit, curation
+    from compclose.operators.trace import trace_deals
+    from compclose.sources.tables import Tables
+    t = Tables(spark, str(root / "sf0.001"))
+    opps = curation.curate_opportunities(t.raw_opportunities, t.comp_periods)
+    c = credit.credit_from_raw_splits(t.raw_splits, opps)
+    plan = _plan(trace_deals(opps, c, t.raw_employees, ["X"]))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "oppty_id" in line]
+    assert scans and all("In(oppty_id" in s or "EqualTo(oppty_id" in s for s in scans)
