@@ -155,6 +155,14 @@ def trace_deals(spark: SparkSession, data_dir: str, deal_ids=None) -> DataFrame:
 
 # ---------------------------------------------------------------- checks
 
+def deal_credit_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extracted row of every deal: its version, curated period, splits and credit."""
+    from compclose.operators.trace import deal_credit_lineage as lineage
+
+    t = Tables(spark, data_dir)
+    return lineage(t.raw_opportunities, t.raw_splits, t.comp_periods)
+
+
 def check_split_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocking check: deals whose split percentages over all types miss 100 by more than 0.01."""
     _, s, _ = _curated(Tables(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,47 @@ def trace_deals(opportunities: DataFrame, credit: DataFrame, raw_employees: Data
             "split_pct", "credited_amount_proxy",
         )
     )
+
+
+def deal_credit_lineage(raw_opportunities: DataFrame, raw_splits: DataFrame,
+                        periods: DataFrame) -> DataFrame:
+    """Every extracted row of every deal, with what that version did in the close.
+
+    One row per raw deal row (repeated copies included).  ``version`` ranks a
+    deal's distinct ingest times, 1 for the latest; copies share a version.
+    A row is curated when it is flagged won and its close date lies in a
+    period.  ``split_rows`` and ``split_pct_total`` describe the deal's raw
+    split rows, and ``standalone_credit`` is the credit a curated row yields
+    with those splits (amount times the percentage total over one hundred).
+    The version window and the split summary are both keyed by deal, so no
+    task holds more than one deal's rows at a time.
+    """
+    from compclose.functions.money import cents, pct4
+    from compclose.operators.calendar import assign_period
+    from pyspark.sql.window import Window
+
+    rows = raw_opportunities.select(
+        "oppty_id", "ingest_ts", "stage_name", "is_closed_won", "close_date",
+        cents("amount").alias("amount"),
+    )
+    stamped = assign_period(rows, "close_date", periods, out_col="_period", how="left")
+    won = F.coalesce(F.col("is_closed_won"), F.lit(False))
+    version = F.dense_rank().over(Window.partitionBy("oppty_id").orderBy(F.desc("ingest_ts")))
+    splits = raw_splits.groupBy("oppty_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(pct4("split_pct")).alias("_pct")
+    )
+    j = stamped.withColumn("version", version).join(splits, "oppty_id", "left")
+    period = F.when(won, F.col("_period"))
+    pct_total = F.col("_pct").cast("decimal(19,4)")
+    return j.select(
+        "oppty_id", "ingest_ts", F.col("version").cast("int").alias("version"),
+        (F.col("version") == 1).alias("is_latest"),
+        "stage_name", "is_closed_won", "close_date", "amount",
+        period.alias("comp_period_id"),
+        period.isNotNull().alias("curated"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("split_rows"),
+        pct_total.alias("split_pct_total"),
+        F.when(period.isNotNull(),
+               F.col("amount").cast("decimal(20,2)") * pct_total * F.lit(Decimal("0.01")))
+        .cast(CREDIT).alias("standalone_credit"),
+    )
