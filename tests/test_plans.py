@@ -16,6 +16,8 @@ LAZY_JOBS = [
     "top_usage_customers", "missing_usage_exposure", "compute_earnings", "check_earned_vs_paid",
     "classify_materiality", "roll_forward_adjustments", "detect_lock_violations",
     "latest_opportunity_versions", "dedupe_invoice_lines", "estimate_missing_usage",
+    "deal_credit_lineage", "rep_commission_statement", "payout_variance_by_employee",
+    "commission_accrual",
 ]
 
 
