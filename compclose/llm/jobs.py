@@ -9,30 +9,70 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-
-from compclose.llm import bpe, packing, quality, toxicity
+from pyspark.sql import functions as F
+
+from compclose.llm import (
+    bpe,
+    jaccard,
+    licenses,
+    lm_scoring,
+    packing,
+    quality,
+    topk,
+    toxicity,
+    unigram,
+    warc,
+)
 from compclose.llm.word_tokens import tokenizer_path
 from compclose.sources.tables import table_path
 
 WORD_BPE = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _word_bpe() -> str:
+def word_bpe() -> str:
     return Path(tokenizer_path(WORD_BPE)).read_text(encoding="utf-8")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products with all other vectors, for every twentieth id."""
+    return topk.top_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, from labels outside the held-out fifth."""
     return toxicity.scored(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
 
 
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens under a unigram vocabulary."""
+    vocabulary = unigram.ranked_vocabulary(tokenizer_path(PIECES))
+    return unigram.token_counts(_table(spark, data_dir, "documents"), vocabulary)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license phrases and notices."""
+    return licenses.scanned(_table(spark, data_dir, "documents"))
+
+
+def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference between labelled good text and the corpus."""
+    good = _table(spark, data_dir, "labels").where("quality = 1")
+    return lm_scoring.scored(_table(spark, data_dir, "documents"), good)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a web archive and list the records read back from it."""
+    return warc.archived(_table(spark, data_dir, "pages"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
-    return packing.packed_documents(_table(spark, data_dir, "documents"), _word_bpe())
+    return packing.packed_documents(_table(spark, data_dir, "documents"), word_bpe())
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +80,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judged(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shingle count and class of near copies."""
+    return jaccard.near_copy_classes(_table(spark, data_dir, "documents"))
+
+
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count and digests of its token ids and decoded text."""
-    return bpe.encoding_digests(_table(spark, data_dir, "documents"), _word_bpe())
+    return bpe.encoding_digests(_table(spark, data_dir, "documents"), word_bpe())

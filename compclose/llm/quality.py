@@ -181,7 +181,6 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk
 def accepted(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
     whole = docs.select(F.struct("*").alias("_row"), "doc_id", "text", _stratum(stratum).alias("stratum"))
-    measured = with_measures(whole)
-    cutoffs = written(
-        thresholds(measured.select("doc_id", "stratum", "_m"), labels, risk), "quality-cutoffs")
-    return _verdict(measured, cutoffs, risk).where("kept").select("_row.*")
+    # Written once: the measures cost far more than reading the texts again.
+    measured = written(with_measures(whole).drop("text"), "measured-documents")
+    return _verdict(measured, thresholds(measured, labels, risk), risk).where("kept").select("_row.*")
