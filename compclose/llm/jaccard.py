@@ -21,11 +21,12 @@ must share at least.  Keys that only one set has go first; then each set leaves
 out as many of its most frequent keys as the surplus allows.  This removes the
 keys that come from a passage many documents quote.
 
-*Links.*  Sets that share keys are compared with one member per key, and linked
-ones merge into a class, until that yields little; then every pair left that
-shares a key across two classes is compared.  No pair inside a class needs a
-look, so a large group of near copies costs a few comparisons per member.
-Equal sets are one node from the start.
+*Links.*  Every set is first compared with one other, the middle of the group it
+shares keys with, and linked sets merge into a class.  Then every pair that still
+shares a key across two classes is taken, unless the sizes or the distance of two
+short bit sketches already rule it out, and compared in full.  No pair inside a
+class needs a look, so a large group of near copies costs about one comparison per
+member.  Equal sets are one node from the start.
 
 Words are runs of anything but ASCII white space, A-Z lower-cased.  Texts of one
 to four words have the whole sequence as their one shingle.  Null and empty texts
@@ -37,11 +38,13 @@ empty result and other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +82,12 @@ def set_id(hashes: np.ndarray) -> int:
     return int(np.int64(_U(xxhash.xxh64_intdigest(hashes.tobytes()))))
 
 
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """A 512-bit sketch in which every shingle flips one bit, as eight integers."""
+    odd = np.bincount((hashes >> _U(55)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sketch_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(join keys, keys that may be left out plus one), the latter per key.
 
@@ -142,7 +151,8 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         hashes = [shingles(t) for t in batch["text"]]
-        yield pd.DataFrame({"set": [set_id(h) for h in hashes], "hashes": [h.tobytes() for h in hashes]})
+        yield pd.DataFrame({"set": [set_id(h) for h in hashes], "hashes": [h.tobytes() for h in hashes],
+                            "bits": [parity_bits(h).tolist() for h in hashes]})
 
 
 @F.pandas_udf(T.BooleanType())
@@ -198,41 +208,42 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
     roots = _merged(links)
     return written(labels.join(roots, "label", "left").select(
-        "set", "size", F.coalesce("root", "label").alias("label")), "labels")
-
-
-def _classes(keys: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """``labels`` (set, size, label) after all links between sets that share keys."""
-    n_sets = labels.count()
-    while n_sets:
-        rows = keys.join(labels, "set")
-        centre = rows.groupBy("key").agg(
-            F.min(F.struct("label", "set")).alias("c"), F.max("label").alias("last")).where("last != c.label")
-        # Of the members it meets, a set is compared with the one it shares most keys with.
-        pairs = (
-            rows.join(centre, "key").where("label != c.label")
-            .groupBy("set", "label", "c").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("set", "label").agg(F.max(F.struct("n", "c")).alias("m"))
-            .select(F.col("set").alias("x"), F.col("m.c.set").alias("y"),
-                    F.col("m.c.label").alias("a"), F.col("label").alias("b"))
-        )
-        links = _linked(pairs, sets)
-        merged = links.count()
-        if merged:
-            labels = _relabelled(labels, links)
-        if 100 * merged <= n_sets:
-            break
-    rows = keys.join(labels, "set")
-    mixed = rows.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a != _b")
-    rows = written(rows.join(mixed.select("key"), "key", "left_semi"), "open-keys")
-    one = rows.select("key", F.col("set").alias("x"), F.col("label").alias("a"), F.col("size").alias("_m"))
-    two = rows.select("key", F.col("set").alias("y"), F.col("label").alias("b"), F.col("size").alias("_n"))
+        "set", F.coalesce("root", "label").alias("label")), "labels")
+
+
+def _differing_bits() -> Column:
+    """How many bits of the sketches ``p`` and ``q`` differ: no more than their sets' shingles do."""
+    return reduce(add, [F.bit_count(F.col("p")[i].bitwiseXOR(F.col("q")[i])) for i in range(8)])
+
+
+def _classes(keys: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set, label) of all ``nodes`` (set, size) after every link between sets that share keys."""
+    labels = nodes.select("set", F.col("set").alias("label"))
+    # The middle of a group of copies has the commonest keys and links with most of them.
+    middle = F.max(F.struct("weight", "set")).over(Window.partitionBy("key"))["set"]
     pairs = (
-        one.join(two, "key")
-        .where("a < b and 100 * least(_m, _n) >= 80 * greatest(_m, _n)")
-        .select("x", "y", "a", "b").distinct()
+        keys.select("set", middle.alias("middle")).where("set != middle")
+        .groupBy("set", "middle").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("set").agg(F.max(F.struct("n", "middle"))["middle"].alias("y"))
+        .select(F.col("set").alias("x"), "y", F.least("set", "y").alias("a"), F.greatest("set", "y").alias("b"))
     )
     links = _linked(pairs, sets)
+    if not links.isEmpty():
+        labels = _relabelled(labels, links)
+
+    by_key = Window.partitionBy("key")
+    rows = written(
+        keys.select("key", "set").join(labels, "set")
+        .withColumn("mixed", F.min("label").over(by_key) != F.max("label").over(by_key))
+        .where("mixed").drop("mixed"), "open-keys")
+    rows = rows.join(sets.select("set", "bits"), "set").join(nodes.select("set", "size"), "set")
+    one = rows.select("key", F.col("set").alias("x"), F.col("label").alias("a"), F.col("size").alias("m"),
+                      F.col("bits").alias("p"))
+    two = rows.select("key", F.col("set").alias("y"), F.col("label").alias("b"), F.col("size").alias("n"),
+                      F.col("bits").alias("q"))
+    close = (F.col("a") < F.col("b")) & (100 * F.least("m", "n") >= 80 * F.greatest("m", "n")) \
+        & (9 * _differing_bits() <= F.col("m") + F.col("n"))
+    links = _linked(one.join(two, (one["key"] == two["key"]) & close).select("x", "y", "a", "b").distinct(), sets)
     return labels if links.isEmpty() else _relabelled(labels, links)
 
 
@@ -255,18 +266,19 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         .agg(F.first("spare").alias("spare"), F.first("copies").alias("copies"))
         .withColumn("part", F.col("key").bitwiseAND(1023))
         .withColumn("rank", F.row_number().over(by_sketch))
-        .where("rank >= spare").select("key", "set"), "keys")
+        .withColumn("weight", F.sum("copies").over(Window.partitionBy("set")))
+        .where("rank >= spare").select("key", "set", "weight"), "keys")
 
     nodes = members.where("doc_id is not null and size > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
     open_nodes = written(nodes.join(keys.select("set").distinct(), "set", "left_semi"), "nodes")
     sets = written(
         texts.join(open_nodes.select("doc_id"), "doc_id", "left_semi").select("text")
-        .mapInPandas(_sets, "set bigint, hashes binary").dropDuplicates(["set"]), "sets")
-    labels = _classes(keys, open_nodes.select("set", "size", F.col("set").alias("label")), sets)
+        .mapInPandas(_sets, "set bigint, hashes binary, bits array<bigint>").dropDuplicates(["set"]), "sets")
+    labels = _classes(keys, open_nodes, sets)
 
     label = F.coalesce("label", "set")
-    classes = nodes.join(labels.select("set", "label"), "set", "left").select("set", "doc_id", label.alias("label"))
+    classes = nodes.join(labels, "set", "left").select("set", "doc_id", label.alias("label"))
     smallest = classes.groupBy("label").agg(F.min("doc_id").alias("_least"))
     classes = classes.join(smallest, "label").select("set", "_least")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("_least", "doc_id"))
