@@ -27,29 +27,40 @@ from compclose.llm.storage import written
 from compclose.llm.word_tokens import word_encoder
 
 #: Words after which a block is closed; a longer document is a block of its own.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 2_000_000
 
 _BLOCKS = ("block string, doc_ids array<bigint>, sizes array<bigint>, positions binary, "
-           "words array<struct<bucket int, list binary>>")
-_ENCODED = "block string, bucket int, ids binary, id_counts binary"
+           "words array<struct<bucket int, ranks binary, list binary>>")
+_ENCODED = "block string, ranks binary, ids binary, id_counts binary"
 _DOCUMENTS = "doc_id bigint, n_tokens bigint, ids binary, decoded binary"
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed unsigned integers, bytes of equal weight together."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def _split_into_blocks(n_buckets: int, block_words: int):
     def close(docs: list, sizes: list, places: list, index: dict[bytes, int]) -> dict:
-        words = list(index)
-        bucket = np.fromiter((zlib.crc32(w) % n_buckets for w in words), np.int64, len(words))
-        order = np.argsort(bucket, kind="stable")
-        rank = np.empty(len(words), np.uint32)
-        rank[order] = np.arange(len(words), dtype=np.uint32)
-        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+        words, at = list(index), np.concatenate(places)
+        # Frequent words first: their positions are small numbers and compress well.
+        order = np.argsort(-np.bincount(at, minlength=len(words)), kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words))
+        bucket = np.fromiter((zlib.crc32(words[i]) % n_buckets for i in order), np.int64, len(words))
+        ranks = np.argsort(bucket, kind="stable")
+        edges = np.flatnonzero(np.diff(bucket[ranks], prepend=-1, append=-1))
         lists = [
-            {"bucket": int(bucket[order[a]]), "list": b" ".join(words[i] for i in order[a:b])}
+            {"bucket": int(bucket[ranks[a]]), "ranks": _pack(np.diff(ranks[a:b], prepend=0)),
+             "list": zlib.compress(b" ".join(words[i] for i in order[ranks[a:b]]), 1)}
             for a, b in zip(edges[:-1], edges[1:])
         ]
-        at = np.concatenate(places) if places else np.empty(0, np.uint32)
-        return {"block": uuid.uuid4().hex, "doc_ids": docs, "sizes": sizes,
-                "positions": zlib.compress(rank[at].tobytes() if len(at) else b"", 1),
+        return {"block": uuid.uuid4().hex, "doc_ids": docs, "sizes": sizes, "positions": _pack(rank[at]),
                 "words": lists}
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,15 +87,14 @@ def _encode_words(definition: str):
         encoder, table, ids, counts = word_encoder(definition), {}, [], []
         for words in group["list"]:
             own = []
-            for word in words.split(b" "):
+            for word in zlib.decompress(words).split(b" "):
                 found = table.get(word)
                 if found is None:
                     found = table[word] = encoder.ids(word)
                 own.append(found)
-            ids.append(zlib.compress(b"".join(own), 1))
-            counts.append(np.fromiter(map(len, own), np.uint32, len(own)).tobytes())
-        return pd.DataFrame({"block": group["block"], "bucket": group["bucket"], "ids": ids,
-                             "id_counts": [zlib.compress(c, 1) for c in counts]})
+            ids.append(_pack(np.frombuffer(b"".join(own), "<u4")))
+            counts.append(_pack(np.fromiter(map(len, own), np.int64, len(own)) // 4))
+        return pd.DataFrame({"block": group["block"], "ranks": group["ranks"], "ids": ids, "id_counts": counts})
 
     return encode
 
@@ -92,16 +102,17 @@ def _encode_words(definition: str):
 def _assemble(definition: str):
     def assemble(blocks: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
         pieces = word_encoder(definition).pieces()
-        ids, texts = [], []
-        for packed, counts in encoded.sort_values("bucket")[["ids", "id_counts"]].itertuples(index=False):
-            data, at = zlib.decompress(packed), 0
-            names = [pieces[i] for i in np.frombuffer(data, "<u4").tolist()]
-            for size in np.frombuffer(zlib.decompress(counts), np.uint32).tolist():
-                ids.append(data[at:at + size])
-                texts.append(b" ".join(names[at // 4:(at + size) // 4]))
+        n_words = sum(len(_unpack(r)) for r in encoded["ranks"])
+        ids, texts = [b""] * n_words, [b""] * n_words
+        for ranks, packed, counts in encoded[["ranks", "ids", "id_counts"]].itertuples(index=False):
+            numbers, at = _unpack(packed), 0
+            data, names = numbers.tobytes(), [pieces[i] for i in numbers.tolist()]
+            for rank, size in zip(np.cumsum(_unpack(ranks)).tolist(), _unpack(counts).tolist()):
+                ids[rank] = data[4 * at:4 * (at + size)]
+                texts[rank] = b" ".join(names[at:at + size])
                 at += size
         block, out, at = blocks.iloc[0], [], 0
-        places = np.frombuffer(zlib.decompress(block["positions"]), np.uint32)
+        places = _unpack(block["positions"])
         for doc_id, size in zip(block["doc_ids"], block["sizes"]):
             own = places[at:at + size].tolist()
             at += size
