@@ -61,6 +61,8 @@ class ToxicityModel:
     weights: dict[bytes, float]
 
 
+_GROUPS = [tuple(t.encode() for t in group) for group in IDENTITY_GROUPS]
+_TERMS = frozenset(t for group in _GROUPS for t in group)
 _LETTERS = bytes(
     c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or 48 <= c <= 57 or c >= 128 else 32 for c in range(256))
 
@@ -70,10 +72,11 @@ def text_words(text: bytes) -> set[bytes]:
 
     Words are runs of ASCII letters, digits and non-ASCII bytes, A-Z lower-cased.
     A beginning is a longer word's first four bytes and a star; it covers
-    inflected and compound forms that the sample lacks.
+    inflected and compound forms that the sample lacks.  Identity terms have none,
+    since a swap would not reach them.
     """
     words = set(text.translate(_LETTERS).split())
-    return words | {w[:4] + b"*" for w in words if len(w) > 4}
+    return words | {w[:4] + b"*" for w in words - _TERMS if len(w) > 4}
 
 
 def _sampled_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,9 +96,6 @@ def swap_pairs(words: set[bytes]) -> list[tuple[bytes, bytes]]:
     return [(a, b) for group in _GROUPS for a in group if a in words for b in group if b not in words]
 
 
-_GROUPS = [tuple(t.encode() for t in group) for group in IDENTITY_GROUPS]
-
-
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit on the labelled rows of ``docs`` (doc_id, text); ``labels``: doc_id, toxic."""
     order = F.xxhash64(F.col("doc_id").cast("string"))
