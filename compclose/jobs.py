@@ -461,7 +461,7 @@ def estimate_missing_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _eligible(t: Tables) -> DataFrame:
     _, _, c = _curated(t)
-    return credit.eligible_credit(c, t.raw_employees, t.comp_periods)
+    return credit.eligible_credit(credit.credit_by_rep(c), t.raw_employees, t.comp_periods)
 
 
 def _earnings(t: Tables) -> DataFrame:
@@ -545,7 +545,7 @@ def retro_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     _, _, c = _curated(t)
     locks = t.comp_periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id", "lock_ts")
-    c_locked = c.join(locks, "comp_period_id")
+    c_locked = credit.credit_by_rep(c).join(locks, "comp_period_id")
     # HR as of the lock: eligibility of each credit row judged on HR rows ingested by then.
     hr_rows = t.raw_employees
     before_parts = credit.eligible_credit_as_of(c_locked, hr_rows, t.comp_periods)
@@ -732,21 +732,18 @@ def curate_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_counts(facts)
 
 
-def upsert_opportunity_fact(spark: SparkSession, data_dir: str, batch_unit: str = "year"
+def upsert_opportunity_fact(spark: SparkSession, data_dir: str, log_dir: str | None = None
                             ) -> DataFrame:
-    """Merge the CRM extract into the deal fact load by load, in ingest order.
+    """Merge the CRM extract into the deal fact, one load per ingest day.
 
-    ``batch_unit`` sets the load grain ('day', 'month' or 'year' of ingest_ts);
-    merging is associative, so the final fact is the same for every grain.
+    With the ``log_dir`` of an earlier call, only loads it has not seen are taken.
     """
-    from compclose.plans.facts import VersionStore, current_fact, upsert_in_batches
+    from compclose.plans.facts import current_fact, deal_log, upsert_loads
     from compclose.sources.sinks import new_output_dir
 
     t = Tables(spark, data_dir)
-    fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[batch_unit]
-    store = VersionStore(spark, new_output_dir(spark, "opportunity_fact"))
-    state = upsert_in_batches(store, t.raw_opportunities, F.date_format("ingest_ts", fmt))
-    return current_fact(state, t.comp_periods)
+    log = deal_log(spark, log_dir or new_output_dir(spark, "opportunity_fact"))
+    return current_fact(upsert_loads(log, t.raw_opportunities), t.comp_periods)
 
 
 def _close_load_ts(t: Tables):
@@ -831,8 +828,9 @@ def go_no_go(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     _, s, _ = _curated(t)
-    dups = checks.check_duplicate_invoices(t.raw_invoices).select("invoice_line_id")
-    dup_rows = t.raw_invoices.join(dups, "invoice_line_id", "left_semi")
+    dups = checks.check_duplicate_invoices(t.raw_invoices).select(F.col("invoice_line_id").alias("_key"))
+    # A repeated missing key blocks the close like any other.
+    dup_rows = t.raw_invoices.join(dups, F.col("invoice_line_id").eqNullSafe(F.col("_key")), "left_semi")
     return decisions.go_no_go(
         t.comp_periods, checks.check_split_totals(s),
         checks.check_inactive_reps(s, t.raw_employees, t.comp_periods), dup_rows,
@@ -875,7 +873,7 @@ def recon_spine_full(spark: SparkSession, data_dir: str) -> DataFrame:
     # checkpoint folder, so neither stage recomputes the credit pipeline.
     workspace_root(spark)
     summary = earnings.rep_credit_summary(
-        credit.eligible_credit(c, t.raw_employees, p)).checkpoint()
+        credit.eligible_credit(credit.credit_by_rep(c), t.raw_employees, p)).checkpoint()
     credited = summary.groupBy("comp_period_id").agg(
         F.sum("credit_rows").alias("row_count"), F.sum("credit").alias("total_amount"))
     earn = earnings.earnings_from_credit(

@@ -113,7 +113,9 @@ def vp_plus_reps(keys: DataFrame, assignments: DataFrame, comp_plans: DataFrame,
         plans.select(F.col("rep_id").alias("_r"), "effective_start", "effective_end"),
         (F.col("rep_id") == F.col("_r"))
         & (F.col("effective_start") <= F.col("period_end"))
-        & (F.col("effective_end").isNull() | (F.col("effective_end") >= F.col("period_start"))),
+        & (F.col("effective_end").isNull() | (
+            (F.col("effective_end") >= F.col("period_start"))
+            & (F.col("effective_end") >= F.col("effective_start")))),
         "left_semi",
     ).select("rep_id", "comp_period_id")
 

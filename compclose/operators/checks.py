@@ -295,7 +295,7 @@ def check_unmapped_usage(raw_usage: DataFrame, account_map: DataFrame) -> DataFr
 
 def stage_name_mismatch(raw_opportunities: DataFrame) -> DataFrame:
     """Rows whose stage text and closed-won flag disagree."""
-    says_won = F.lower(F.trim(F.col("stage_name"))) == F.lit("closed won")
+    says_won = F.lower(F.regexp_replace("stage_name", r"^\s+|\s+$", "")) == F.lit("closed won")
     flag = F.coalesce(F.col("is_closed_won"), F.lit(False))
     mismatch = (
         F.when(F.coalesce(says_won, F.lit(False)) & ~flag, F.lit("flag_not_won"))

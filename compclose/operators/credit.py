@@ -87,6 +87,16 @@ def rep_hr_status(raw_employees: DataFrame) -> DataFrame:
     )
 
 
+def credit_by_rep(credit: DataFrame) -> DataFrame:
+    """Credit rows and credit per period, rep and split type.
+
+    Eligibility depends on period and rep only, so summing before HR is joined
+    gives the same totals and leaves few rows of a rep who is on many deals.
+    """
+    return credit.groupBy("comp_period_id", "rep_id", "split_type").agg(
+        F.count(F.lit(1)).alias("credit_rows"), F.sum("credit").alias("credit"))
+
+
 def eligible_credit(credit: DataFrame, raw_employees: DataFrame, periods: DataFrame) -> DataFrame:
     """Each credit row with ``eligible`` and the first exclusion reason.
 

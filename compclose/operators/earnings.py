@@ -40,6 +40,7 @@ def plan_tiers(comp_plans: DataFrame) -> DataFrame:
 def rep_credit_summary(eligible: DataFrame) -> DataFrame:
     """Eligible credit per period and rep: rows and credit of every split type, and per component.
 
+    ``eligible`` holds sums per split type, as ``credit_by_rep`` makes them.
     ``typed_rows`` counts the rows of split types that map to a plan component;
     a rep with none has nothing a plan pays on.
     """
@@ -47,7 +48,7 @@ def rep_credit_summary(eligible: DataFrame) -> DataFrame:
     typed = F.col("split_type").isin(*COMPONENT_OF_SPLIT_TYPE)
     zero = F.lit(0).cast(CREDIT)
     return e.groupBy("comp_period_id", "rep_id").agg(
-        F.count(F.lit(1)).alias("credit_rows"),
+        F.sum("credit_rows").alias("credit_rows"),
         F.sum("credit").alias("credit"),
         F.count(F.when(typed, 1)).alias("typed_rows"),
         F.coalesce(F.sum(F.when(F.col("split_type") == "Revenue", F.col("credit"))), zero)

@@ -7,8 +7,11 @@ the run they want (normally the latest).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compclose.functions.money import cents
 from compclose.operators.calendar import assign_period
@@ -16,8 +19,8 @@ from compclose.operators.curation import (
     OPPORTUNITY_COLUMNS, REP_COLUMNS, SPLIT_COLUMNS, curate_opportunities, curate_reps,
     curate_splits, largest_first_nulls_last, newest_first, pick_first,
 )
-from compclose.sources.schemas import CURATED_SCHEMAS
-from compclose.sources.sinks import path_exists, read_back, write_parquet
+from compclose.sources.schemas import CURATED_SCHEMAS, SCHEMAS
+from compclose.sources.sinks import BatchTable, read_back, write_parquet
 
 
 def write_curated_facts(raw_opportunities: DataFrame, raw_splits: DataFrame,
@@ -94,66 +97,28 @@ def current_fact(state: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-class VersionStore:
-    """Deal-version state stored as one folder per merged batch, plus a commit marker.
+def upsert_loads(log: BatchTable, raw_opportunities: DataFrame) -> DataFrame:
+    """Add the extract's loads to the version log and return the state after the last one.
 
-    ``<root>/batch=<n>/state`` holds the state after batch n; the marker file
-    ``_COMMITTED`` is written last, so a batch without it never happened and a
-    restart resumes from the last committed batch.
+    A load is an ingest day.  The log keeps each load's newest version per deal,
+    all new loads are written in one pass over the extract, and versions are
+    resolved when the log is read.  Loads before the last logged one are complete
+    and not taken again; that one is, since its day may have gone on.  Merging a
+    load twice changes nothing.
     """
+    rows = raw_opportunities.select(*STATE_COLUMNS, F.to_date("ingest_ts").alias("load"))
+    logged = log.read()
+    last = None if logged is None else logged.agg(F.max("load")).first()[0]
+    if last is not None:
+        rows = rows.where(F.col("ingest_ts") >= F.lit(str(last)).cast("timestamp_ntz"))
+    order = [newest_first("ingest_ts"), *largest_first_nulls_last("amount"), F.col("stage_name")]
+    carry = [c for c in STATE_COLUMNS if c != "oppty_id"]
+    versions = pick_first(rows, ["load", "oppty_id"], order, carry)
+    log.write(versions.hint("rebalance", "load"), uuid.uuid4().hex, ["load"])
+    return merge_versions(None, log.read())
 
-    STATE_SCHEMA = None
-
-    def __init__(self, spark: SparkSession, root: str):
-        from compclose.sources.schemas import SCHEMAS
-
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = SCHEMAS["raw_opportunities"]
-
-    def _dir(self, n: int) -> str:
-        return f"{self.root}/batch={n:08d}"
-
-    def committed(self, n: int) -> bool:
-        return path_exists(self.spark, f"{self._dir(n)}/_COMMITTED")
-
-    def last_committed(self) -> int:
-        n = 0
-        while self.committed(n + 1):
-            n += 1
-        return n
-
-    def state(self, n: int) -> DataFrame | None:
-        if n == 0:
-            return None
-        return read_back(self.spark, f"{self._dir(n)}/state", self.schema, STATE_COLUMNS)
-
-    def commit(self, n: int, state: DataFrame) -> DataFrame:
-        path = f"{self._dir(n)}/state"
-        if not path_exists(self.spark, path):
-            write_parquet(state, path)
-        marker = self.spark.createDataFrame([(n,)], "batch int")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self._dir(n)}/_COMMITTED")
-        return self.state(n)
-
-
-def upsert_in_batches(store: VersionStore, raw_opportunities: DataFrame, batch_col,
-                      stop_after: int | None = None) -> DataFrame | None:
-    """Merge raw rows batch by batch (ordered by ``batch_col``), resuming after the last commit.
 
-    Batch keys are the distinct values of ``batch_col`` (e.g. the ingest day);
-    batch n is the n-th key in order.  Returns the state after the last batch
-    merged.
-    """
-    keyed = raw_opportunities.withColumn("_batch", batch_col)
-    keys = [r[0] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    done = store.last_committed()
-    state = store.state(done)
-    for n, key in enumerate(keys, start=1):
-        if n <= done:
-            continue
-        if stop_after is not None and n > stop_after:
-            break
-        batch = keyed.where(F.col("_batch") == F.lit(key)).drop("_batch")
-        state = store.commit(n, merge_versions(state, batch))
-    return state
+def deal_log(spark: SparkSession, root: str) -> BatchTable:
+    """The version log under ``root``."""
+    schema = SCHEMAS["raw_opportunities"]
+    return BatchTable(spark, root, T.StructType([*schema.fields, T.StructField("load", T.DateType())]))

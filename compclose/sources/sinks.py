@@ -67,6 +67,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def append_run(
     spark: SparkSession,
     df: DataFrame,
@@ -92,3 +99,38 @@ def append_run(
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+class BatchTable:
+    """A table that grows batch by batch, each batch exactly once.
+
+    A batch is written to an attempt folder of its own and counts once Spark has
+    committed that write.  What a killed write leaves behind is never read and
+    never in the way of the next attempt.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def committed(self) -> dict[str, str]:
+        """Folder of every finished batch, by the batch's name."""
+        jvm = self.spark.sparkContext._jvm
+        marks = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch=*/attempt=*/_SUCCESS")
+        fs = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = sorted(st.getPath().getParent().toString() for st in fs.globStatus(marks) or [])
+        return {f.split("/batch=")[-1].split("/")[0]: f for f in reversed(folders)}
+
+    def write(self, df: DataFrame, batch: str, partition_by: list[str] | None = None) -> None:
+        """Write ``df`` as ``batch``; nothing happens if that batch is finished already."""
+        if batch not in self.committed():
+            write_parquet(df, f"{self.root}/batch={batch}/attempt={uuid.uuid4().hex}", partition_by)
+
+    def read(self) -> DataFrame | None:
+        """All finished batches with their name in ``batch``; None if there are none."""
+        folders = list(self.committed().values())
+        if not folders:
+            return None
+        reader = self.spark.read.option("basePath", self.root)
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*folders).drop("attempt")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from compclose import jobs
 from compclose.operators import audit, credit, curation, recon
 from compclose.operators.graph import customer_account_clusters
-from compclose.plans.facts import VersionStore, merge_versions, upsert_in_batches
+from compclose.streaming import streams
+from compclose.plans.facts import deal_log, merge_versions, upsert_loads
 from compclose.sources.tables import Tables
 from tests.helpers import duck
 
@@ -202,16 +203,19 @@ def test_upsert_replay_and_grain(spark, root, tmp_path):
     once = merge_versions(None, raw)
     twice = merge_versions(once, raw)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    store = VersionStore(spark, str(tmp_path / "daily"))
-    # stop part-way, then resume from the last committed batch
-    upsert_in_batches(store, raw, F.date_format("ingest_ts", "yyyy-MM"), stop_after=5)
-    assert store.last_committed() == 5
-    state = upsert_in_batches(store, raw, F.date_format("ingest_ts", "yyyy-MM"))
-    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, once.collect()))
+    log = deal_log(spark, str(tmp_path / "log"))
+    want = sorted(map(tuple, once.collect()))
+    upsert_loads(log, raw.where("ingest_ts < '2025-01-01'"))
+    # A write that was killed leaves files without a commit marker.
+    raw.limit(5).withColumn("amount", F.lit(1e9)).withColumn("ingest_ts", F.lit("2099-01-01").cast("timestamp_ntz")) \
+        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(str(tmp_path / "log/batch=x/attempt=y/load=2099-01-01"))
+    assert sorted(map(tuple, upsert_loads(log, raw).collect())) == want
+    assert sorted(map(tuple, upsert_loads(log, raw).collect())) == want
+    assert log.read().select("load").distinct().count() == raw.select(F.to_date("ingest_ts")).distinct().count()
 
 
 def test_stream_restart_does_not_duplicate(spark, root, tmp_path):
-    from compclose.streaming import streams
     d = str(root / "sf0.001")
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     streams.stream_invoice_first_seen(spark, d, sink, ckpt)
@@ -221,6 +225,31 @@ def test_stream_restart_does_not_duplicate(spark, root, tmp_path):
     assert again.count() == first == again.select("invoice_line_id").distinct().count()
 
 
+def test_streams_read_folders_and_restart_over_a_killed_batch(spark, root, tmp_path):
+    """A table in part files gives the rows of the single file, whatever a killed write left."""
+    source, single = tmp_path / "in", str(root / "sf0.001")
+    names = ("raw_invoices", "raw_opportunities", "raw_usage", "comp_periods")
+    for name in names:
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{source}/{name}.parquet")
+    # Files without a commit marker, as a killed write leaves them.
+    periods = Tables(spark, single).comp_periods
+    runs = {
+        "first": lambda d, o: (streams.stream_invoice_first_seen(spark, d, f"{o}/s", f"{o}/c"),
+                               streams.read_first_seen(spark, f"{o}/s").select("invoice_line_id"))[1],
+        "deals": lambda d, o: (streams.stream_opportunity_upserts(spark, d, f"{o}/s", f"{o}/c"),
+                               streams.read_upserted_fact(spark, f"{o}/s", periods))[1],
+        "hours": lambda d, o: (streams.stream_usage_hourly_totals(spark, d, f"{o}/s", f"{o}/c"),
+                               streams.read_latest_updates(spark, f"{o}/s", ["window_start"]))[1],
+        "late": lambda d, o: (streams.stream_usage_late_flags(spark, d, periods, f"{o}/s", f"{o}/c"),
+                              streams.read_latest_updates(spark, f"{o}/s", ["comp_period_id"]))[1],
+    }
+    for name, run in runs.items():
+        (tmp_path / name / "s/batch=0000000000/attempt=killed").mkdir(parents=True)
+        (tmp_path / name / "s/batch=0000000000/attempt=killed/part-0.parquet").write_bytes(b"cut off")
+        parts = sorted(map(str, run(str(source), str(tmp_path / name)).collect()))
+        assert parts == sorted(map(str, run(single, str(tmp_path / f"{name}-single")).collect())) and parts
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_credit_laws(spark, root, dataset):
     t = Tables(spark, str(root / dataset))
