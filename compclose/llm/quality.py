@@ -153,14 +153,18 @@ def thresholds(measured: DataFrame, labels: DataFrame, risk: Risk) -> DataFrame:
 
 
 def _verdict(measured: DataFrame, cutoffs: DataFrame, risk: Risk) -> DataFrame:
-    """``measured`` with base_failed and kept; ``cutoffs`` has one row per stratum."""
+    """``measured`` with base_failed and kept; ``cutoffs`` has one row per stratum.
+
+    Passing a test takes hundreds of labelled good documents, so strata with
+    cutoffs are few and every task gets them all: no text moves for its stratum.
+    """
     names = {name: f"_cut_{name}" for name in risk.ladders}
     cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), *[F.col(a).alias(b) for a, b in names.items()])
     over = F.lit(False)
     for name, cut in names.items():
         over = over | F.coalesce(shares()[name] > F.col(cut), F.lit(False))
     return (
-        measured.join(cutoffs, F.col("stratum") == F.col("_stratum"), "left")
+        measured.join(F.broadcast(cutoffs), F.col("stratum") == F.col("_stratum"), "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~over)
     )
