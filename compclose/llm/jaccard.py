@@ -53,6 +53,8 @@ from compclose.llm.storage import written
 SHINGLE_WORDS = 5
 #: Hashes tried before a set falls back to its single shingles.
 HASHES = 15
+#: Bits of the map that spares most texts without a possible partner a shuffle.
+ID_BITS = 1 << 26
 
 _U = np.uint64
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
@@ -216,6 +218,29 @@ def _differing_bits() -> Column:
     return reduce(add, [F.bit_count(F.col("p")[i].bitwiseXOR(F.col("q")[i])) for i in range(8)])
 
 
+def _perhaps_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose doc_id is not in ``ids``, dropped in the scan.
+
+    The ids set bits in a map of fixed size (8 MB at most).  It never loses an id
+    of ``ids``; an exact join has to remove the others that it lets pass.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    parts = ids.select((slot + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    bits = np.zeros(ID_BITS // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        own = np.frombuffer(row["bits"], np.uint8)
+        bits[(row["part"] - 1) * len(own):row["part"] * len(own)] = own
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf(T.BooleanType())
+    def is_set(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return texts.where(F.col("doc_id").isNotNull()).where(is_set(slot))
+
+
 def _classes(keys: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """(set, label) of all ``nodes`` (set, size) after every link between sets that share keys."""
     labels = nodes.select("set", F.col("set").alias("label"))
@@ -273,7 +298,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
     open_nodes = written(nodes.join(keys.select("set").distinct(), "set", "left_semi"), "nodes")
     sets = written(
-        texts.join(open_nodes.select("doc_id"), "doc_id", "left_semi").select("text")
+        _perhaps_among(texts, open_nodes).join(open_nodes.select("doc_id"), "doc_id", "left_semi").select("text")
         .mapInPandas(_sets, "set bigint, hashes binary, bits array<bigint>").dropDuplicates(["set"]), "sets")
     labels = _classes(keys, open_nodes, sets)
 
