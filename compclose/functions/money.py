@@ -25,6 +25,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c) -> Column:
+    """A text without white space of any kind at its ends."""
+    return F.regexp_replace(_col(c), "^\\s+|\\s+$", "")
+
+
 def cents(c) -> Column:
     """A double rounded half-up to cents, as ``decimal(18,2)``."""
     return F.round(_col(c).cast(_WIDE), 2).cast(MONEY)

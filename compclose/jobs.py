@@ -119,6 +119,13 @@ def credit_after_termination(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.credit_after_termination(c, t.raw_employees, t.comp_periods)
 
 
+def rep_territory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rep's territory, role and plan by date range, overlaps resolved."""
+    from compclose.operators import assignments
+
+    return assignments.rep_territory_history(Tables(spark, data_dir).rep_assignments)
+
+
 def plan_assignment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited reps with no compensation plan in force at the end of the period."""
     t = Tables(spark, data_dir)
@@ -534,8 +541,28 @@ def check_earnings_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     from compclose.operators import earnings
 
     t = Tables(spark, data_dir)
-    return earnings.check_earnings_vs_plan(_earnings(t), t.raw_employees, t.payouts,
-                                           t.comp_periods)
+    return earnings.check_earnings_vs_plan(_earnings(t), t.reported_earnings, t.comp_periods)
+
+
+def propose_true_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What locked periods still owe each rep, also written as adjustments awaiting approval."""
+    from compclose.operators import earnings
+    from compclose.sources.schemas import SCHEMAS
+    from compclose.sources.sinks import new_output_dir, write_parquet
+
+    t = Tables(spark, data_dir)
+    out = new_output_dir(spark, "true_ups")
+    found = earnings.propose_true_ups(_earnings(t), t.reported_earnings, t.adjustments, t.comp_periods)
+    write_parquet(found, f"{out}/proposals")
+    written = spark.read.schema(found.schema).parquet(f"{out}/proposals")
+    values = {
+        "adjustment_id": F.xxhash64("rep_id", "landing_period_id", "true_up"),
+        "comp_period_id": F.col("landing_period_id"), "rep_id": F.col("rep_id"), "reason_code": F.lit("TRUE_UP"),
+        "amount": F.col("true_up"), "approved": F.lit(False), "created_ts": F.localtimestamp(),
+    }
+    write_parquet(written.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                   for f in SCHEMAS["adjustments"]]), f"{out}/adjustments")
+    return written
 
 
 def retro_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -618,32 +645,72 @@ def detect_lock_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.detect_lock_violations(t.raw_opportunities, t.comp_periods)
 
 
-def snapshot_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _freeze(t: Tables, names, folder: str) -> dict[str, DataFrame]:
+    """Write each table's rows under the first lock that includes them and read them back."""
+    from compclose.operators import audit
+    from compclose.sources.sinks import write_parquet
+
+    frozen = {}
+    for name in names:
+        rows = audit.first_snapshot(getattr(t, name), t.comp_periods).where(F.col("snapshot_period").isNotNull())
+        write_parquet(rows.hint("rebalance", "snapshot_period"), f"{folder}/{name}", ["snapshot_period"])
+        frozen[name] = t.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    return frozen
+
+
+def recon_locked_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The reconciliation spine of locked periods on their frozen inputs.
+
+    ``snapshot_dir``: a folder that ``snapshot_inputs`` wrote; by default the
+    inputs are frozen first.  The totals are kept, a partition per period.
+    """
+    from compclose.operators import locked
+    from compclose.sources.sinks import new_output_dir, write_parquet
+
+    t = Tables(spark, data_dir)
+    if snapshot_dir is None:
+        snapshot_dir = new_output_dir(spark, "snapshots")
+        _freeze(t, ("raw_opportunities", "raw_splits"), snapshot_dir)
+    deals, splits = (spark.read.schema(getattr(t, n).schema).parquet(f"{snapshot_dir}/{n}")
+                     for n in ("raw_opportunities", "raw_splits"))
+    totals = locked.recon_at_lock(deals, splits, t.comp_periods)
+    out = new_output_dir(spark, "locked_control_totals")
+    write_parquet(totals.hint("rebalance", "comp_period_id"), out, ["comp_period_id"])
+    return spark.read.schema(totals.schema).parquet(out).select(*totals.columns)
+
+
+def followup_quarantined_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals with missing or wrong splits at their period's lock, and what became of them."""
+    from compclose.operators import locked
+
+    t = Tables(spark, data_dir)
+    return locked.followup_quarantined_deals(t.raw_opportunities, t.raw_splits, t.comp_periods)
+
+
+def snapshot_inputs(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Freeze each locked period's inputs at its cutoff and report the snapshot sizes.
 
     Each raw row is written once, under the first lock that includes it; the
     snapshot of a locked period is every partition whose lock is at or before
-    its own.  The snapshot version folder is new and never overwritten.
+    its own.  ``snapshot_dir`` (by default a new folder) must not hold one yet:
+    a snapshot is never overwritten.
     """
     from compclose.operators import audit
     from compclose.sources.schemas import RAW_TABLES
-    from compclose.sources.sinks import new_output_dir, write_parquet
+    from compclose.sources.sinks import new_output_dir
 
     t = Tables(spark, data_dir)
-    version = new_output_dir(spark, "snapshots")
-    tagged = {}
-    for name in RAW_TABLES:
-        rows = audit.first_snapshot(getattr(t, name), t.comp_periods)
-        frozen = rows.where(F.col("snapshot_period").isNotNull())
-        write_parquet(frozen, f"{version}/{name}", ["snapshot_period"])
-        tagged[name] = spark.read.schema(frozen.schema).parquet(f"{version}/{name}")
-    return audit.snapshot_counts(tagged, t.comp_periods)
+    frozen = _freeze(t, RAW_TABLES, snapshot_dir or new_output_dir(spark, "snapshots"))
+    return audit.snapshot_counts(frozen, t.comp_periods)
 
 
 def run_manifest(spark: SparkSession, data_dir: str, run_id: str | None = None,
-                 run_ts=None, model_version: str = "compclose-1") -> DataFrame:
+                 run_ts=None, model_version: str = "compclose-1", store: str | None = None) -> DataFrame:
     """Write the curated tables of a run, then append their manifest rows.
 
+    ``store`` keeps the runs of all calls that name it (by default a new folder);
+    a run id recorded there is refused before anything is written.
+
     ``run_ts`` defaults to the data cutoff (latest ingest time of the inputs),
     so the manifest of the same input is reproducible.
     """
@@ -651,13 +718,15 @@ def run_manifest(spark: SparkSession, data_dir: str, run_id: str | None = None,
 
     from compclose.operators import audit
     from compclose.plans.facts import write_curated_facts
-    from compclose.sources.sinks import append_run, new_output_dir
+    from compclose.sources.sinks import OutputExistsError, append_run, new_output_dir, path_exists
 
     t = Tables(spark, data_dir)
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     if run_ts is None:
         run_ts = t.raw_opportunities.agg(F.max("ingest_ts")).first()[0]
-    root = new_output_dir(spark, "manifest")
+    root = store or new_output_dir(spark, "manifest")
+    if path_exists(spark, f"{root}/outputs/{run_id}"):
+        raise OutputExistsError(f"run {run_id!r} is already recorded in {root}")
     facts = write_curated_facts(t.raw_opportunities, t.raw_splits, t.raw_employees,
                                 t.comp_periods, f"{root}/outputs/{run_id}")
     m = audit.table_manifest(
@@ -675,11 +744,14 @@ def run_manifest(spark: SparkSession, data_dir: str, run_id: str | None = None,
 
 
 def control_total_history(spark: SparkSession, data_dir: str,
-                          run_ids: tuple[str, ...] = ("r1", "r2")) -> DataFrame:
-    """Append the spine of each run to an append-only history and return the history."""
+                          run_ids: tuple[str, ...] = ("r1", "r2"), store: str | None = None) -> DataFrame:
+    """Append the spine of each run to the history in ``store`` (by default a new folder) and return it all.
+
+    A run id that the history holds is refused.
+    """
     from compclose.sources.sinks import append_run, new_output_dir
 
-    path = f"{new_output_dir(spark, 'control_totals')}/history"
+    path = f"{store or new_output_dir(spark, 'control_totals')}/history"
     spine = recon_spine(spark, data_dir).drop("stage_order")
     cols = ["run_id", "comp_period_id", "stage", "row_count", "total_amount", "variance_to_prev"]
     schema = spine.withColumn("run_id", F.lit("")).select(*cols).schema
@@ -732,6 +804,25 @@ def curate_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_counts(facts)
 
 
+def refresh_curated_tables(spark: SparkSession, data_dir: str, store: str | None = None,
+                           load_ends: tuple[str, ...] = ("2025-01-01 00:00:00", "2026-01-01 00:00:00")
+                           ) -> DataFrame:
+    """Rebuild and publish the curated tables after each raw load; rows and amounts per version.
+
+    Load n holds the rows ingested before the nth of ``load_ends``, a last one all.
+    """
+    from compclose.plans.facts import publish_curated_facts, version_totals
+    from compclose.sources.sinks import new_output_dir
+
+    t = Tables(spark, data_dir)
+    store = store or new_output_dir(spark, "curated_tables")
+    for end in (*load_ends, None):
+        seen = F.lit(True) if end is None else F.col("ingest_ts") < F.lit(end).cast("timestamp_ntz")
+        publish_curated_facts(t.raw_opportunities.where(seen), t.raw_splits.where(seen),
+                              t.raw_employees.where(seen), t.comp_periods, store)
+    return version_totals(spark, store)
+
+
 def upsert_opportunity_fact(spark: SparkSession, data_dir: str, log_dir: str | None = None
                             ) -> DataFrame:
     """Merge the CRM extract into the deal fact, one load per ingest day.
@@ -810,14 +901,14 @@ def _failures(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def exception_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One routed log of check failures, appended to the exception log table."""
+def exception_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """One routed log of check failures, appended to the log in ``store`` (by default a new folder)."""
     from compclose.operators import decisions
     from compclose.sources.sinks import new_output_dir
 
     t = Tables(spark, data_dir)
     log = decisions.exception_log(_failures(t), decisions.routing_table(spark))
-    path = f"{new_output_dir(spark, 'exception_log')}/log"
+    path = f"{store or new_output_dir(spark, 'exception_log')}/log"
     log.write.mode("append").parquet(path)
     return spark.read.schema(log.schema).parquet(path).select(*log.columns)
 
@@ -883,16 +974,49 @@ def recon_spine_full(spark: SparkSession, data_dir: str) -> DataFrame:
                   + F.coalesce(F.col("adjustment_paid"), F.lit(0.0)).cast("decimal(38,2)"))
     adj = earnings.approved_adjustments(t.adjustments)
     adj_totals = totals(adj, F.col("amount").cast("decimal(38,2)"))
-    return decisions.recon_spine_full(bookings, staged, credited, earned, earned, paid,
+    reported = totals(earnings.reported_by_rep(t.reported_earnings, p), F.col("reported"))
+    return decisions.recon_spine_full(bookings, staged, credited, earned, reported, paid,
                                       adj_totals, p)
 
 
+def bookings_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won deals in US dollars, told apart from their product lines by rounding or by more."""
+    from compclose.operators import fx
+
+    t = Tables(spark, data_dir)
+    return fx.bookings_in_usd(t.raw_opportunities, t.opportunity_lines, t.fx_rates, t.comp_periods)
+
+
 def fx_rounding_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal amounts whose converted value differs from the booked one by rounding only."""
-    from compclose.operators import decisions
+    """Deals whose converted amount differs from their lines' by currency rounding only."""
+    from compclose.operators import fx
+
+    return fx.fx_rounding_variance(bookings_in_usd(spark, data_dir))
+
+
+def variance_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credit and pay variance as acceptable, to investigate or blocking."""
+    from compclose.operators import register
+    from compclose.sources.sinks import workspace_root
+
+    t = Tables(spark, data_dir)
+    workspace_root(spark)
+    found = register.variances(recon_drilldown(spark, data_dir), check_earned_vs_paid(spark, data_dir)).checkpoint()
+    return register.variance_register(found, t.raw_splits, t.raw_employees, t.rep_assignments, t.comp_plans,
+                                      t.comp_periods, t.payouts, t.variance_explanations)
+
+
+def close_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that still stands between a period and its sign-off."""
+    from compclose.operators import decisions, register
 
     t = Tables(spark, data_dir)
-    return decisions.fx_rounding_variance(t.raw_opportunities, t.comp_periods)
+    blocking = {name for name, blocks, _, _ in decisions.ROUTING if blocks}
+    return register.close_blockers(
+        {name: rows for name, rows in _failures(t).items() if name in blocking},
+        check_missing_children(spark, data_dir),
+        register.open_issues(t.issue_log, t.payouts, t.rep_assignments, t.comp_plans, t.comp_periods),
+        variance_register(spark, data_dir), register.missing_accruals(t.comp_periods, t.variance_explanations))
 
 
 # ---------------------------------------------------------------- streaming

@@ -189,13 +189,13 @@ FULL_STAGES = ["BOOKINGS", "STAGED", "CREDITED", "EARNED", "PAID"]
 
 
 def recon_spine_full(bookings: DataFrame, staged: DataFrame, credited: DataFrame,
-                     earned: DataFrame, recomputed: DataFrame, paid: DataFrame,
+                     earned: DataFrame, reported: DataFrame, paid: DataFrame,
                      approved_adjustments: DataFrame, periods: DataFrame) -> DataFrame:
     """Five-stage spine per period with each total against the stage before and its expectation.
 
     Inputs are per-period totals (comp_period_id, row_count, total_amount).
     Bookings, Staged and Credited compare deal value with the stage before.
-    Earned is commission, so its expected total is the plan recomputation;
+    Earned is commission, so it is compared with what the commission system ``reported``;
     Paid is expected to equal Earned plus approved adjustments.
     """
     totals = [bookings, staged, credited, earned, paid]
@@ -211,7 +211,7 @@ def recon_spine_full(bookings: DataFrame, staged: DataFrame, credited: DataFrame
     s = reduce(DataFrame.unionByName, parts)
     w = Window.partitionBy("comp_period_id").orderBy("stage_order")
     s = s.withColumn("_prev", F.lag("total_amount").over(w))
-    exp_earned = recomputed.select("comp_period_id", F.col("total_amount").alias("_exp_earned"))
+    exp_earned = reported.select("comp_period_id", F.col("total_amount").alias("_exp_earned"))
     adj = approved_adjustments.select("comp_period_id", F.col("total_amount").alias("_adj"))
     s = s.join(exp_earned, "comp_period_id", "left").join(adj, "comp_period_id", "left")
     earned_total = F.max(F.when(F.col("stage") == "EARNED", F.col("total_amount"))).over(
@@ -227,44 +227,3 @@ def recon_spine_full(bookings: DataFrame, staged: DataFrame, credited: DataFrame
         expected.alias("expected_total"),
         (F.col("total_amount") - expected).cast(TOTAL).alias("variance_to_expected"),
     )
-
-
-def fx_rounding_variance(raw_opportunities: DataFrame,
-                         periods: DataFrame, fx_rates: DataFrame | None = None,
-                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per period and currency: rounding each converted deal against rounding their sum.
-
-    Each won deal of a period is converted to the reporting currency at the
-    period's rate (``fx_rates``: comp_period_id, currency, rate; rate 1 when
-    absent, which measures rounding of the booked amounts themselves).
-    Booked value is the sum of deals rounded to cents one by one; the exact
-    value is the unrounded sum, rounded once.  Their difference is pure
-    rounding and is within tolerance when it is at most ``fx_tolerance`` per
-    deal converted.  Currency codes are compared after trimming and upper-casing.
-    """
-    from compclose.operators.curation import won_rows
-
-    won = assign_period(
-        won_rows(raw_opportunities).select("close_date", "amount", "currency"),
-        "close_date", periods,
-    ).where(F.col("amount").isNotNull())
-    won = won.withColumn("currency", F.upper(F.trim(F.col("currency"))))
-    if fx_rates is not None:
-        r = fx_rates.select("comp_period_id", F.upper(F.trim("currency")).alias("currency"),
-                            F.col("rate").cast("decimal(18,8)").alias("rate"))
-        won = won.join(dimension(r), ["comp_period_id", "currency"], "left")
-    else:
-        won = won.withColumn("rate", F.lit(None).cast("decimal(18,8)"))
-    rate = F.coalesce(F.col("rate"), F.lit(1).cast("decimal(18,8)"))
-    exact = F.col("amount").cast("decimal(38,10)") * rate
-    per = won.groupBy("comp_period_id", "currency").agg(
-        F.count(F.lit(1)).alias("deals"),
-        F.sum(F.round(exact, 2)).cast(MONEY2).alias("sum_of_rounded"),
-        F.round(F.sum(exact), 2).cast(MONEY2).alias("rounded_sum"),
-    )
-    diff = (F.col("sum_of_rounded") - F.col("rounded_sum")).cast(MONEY2)
-    return per.select(
-        "comp_period_id", "currency", "deals", "sum_of_rounded", "rounded_sum",
-        diff.alias("rounding_variance"),
-        (F.abs(diff) <= F.col("deals") * F.lit(policy.fx_tolerance)).alias("within_tolerance"),
-    )

@@ -8,6 +8,7 @@ and plan tiers (a dimension) are broadcast only after their size is checked.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.window import Window
 from compclose.functions.money import cents
 from compclose.operators.calendar import dimension
 from compclose.operators.credit import with_assignment
-from compclose.operators.curation import newest_first, pick_first
+from compclose.operators.curation import largest_first_nulls_last, newest_first, pick_first
 from compclose.policy import DEFAULT_POLICY, Policy
 
 CREDIT = "decimal(38,6)"
@@ -315,44 +316,58 @@ def check_earned_vs_paid(earnings: DataFrame, raw_employees: DataFrame, payouts:
     )
 
 
-def check_earnings_vs_plan(earnings: DataFrame, raw_employees: DataFrame, payouts: DataFrame,
-                           periods: DataFrame) -> DataFrame:
-    """Per locked period and rep, reported (payroll) earnings against the plan's recomputation.
+def reported_by_rep(reported_earnings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Reported earnings per locked period and rep; of amounts reported anew only the latest counts."""
+    locked = dimension(periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id"))
+    latest = pick_first(
+        reported_earnings, ["comp_period_id", "rep_id", "plan_id", "component"],
+        [F.col("reported_ts").isNull(), newest_first("reported_ts"), *largest_first_nulls_last("earned")],
+        ["earned"])
+    return latest.join(locked, "comp_period_id").groupBy("comp_period_id", "rep_id").agg(
+        F.coalesce(F.sum(cents("earned")), F.lit(0)).cast(MONEY2).alias("reported"))
+
+
+def check_earnings_vs_plan(earnings: DataFrame, reported_earnings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per locked period and rep, reported earnings that differ from the plan's recomputation.
 
-    Payroll lines are mapped back to reps through HR (an employee id may map to
-    several rep ids over time; each such rep sees the employee's line).  Rows
-    are listed when the two disagree: 'differs', 'not_in_payroll' (earned but
-    not reported) or 'not_recomputed' (reported but no plan credit).
+    A missing side counts as 0.  ``status``: 'not_reported', 'not_recomputed' (no
+    credit that a plan pays on) or 'differs'.
     """
     locked = dimension(periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id"))
-    emp = rep_employee(raw_employees)
-    recomputed = earnings.join(locked, "comp_period_id").join(emp, "rep_id", "left").select(
-        "comp_period_id", "rep_id", "employee_id", "plan_id",
-        F.coalesce(F.col("earned"), F.lit(0)).cast(MONEY2).alias("recomputed"),
-    )
-    reported = (
-        payouts.where(F.col("employee_id").isNotNull())
-        .join(locked, "comp_period_id")
-        .groupBy("comp_period_id", "employee_id")
-        .agg(F.sum(cents("earned_paid")).cast(MONEY2).alias("reported"))
-        .join(emp, "employee_id", "left")
-    )
-    j = recomputed.join(reported, ["comp_period_id", "employee_id", "rep_id"], "full_outer")
+    recomputed = earnings.join(locked, "comp_period_id").select(
+        "comp_period_id", "rep_id", "plan_id",
+        F.coalesce(F.col("earned"), F.lit(0)).cast(MONEY2).alias("recomputed"))
+    j = recomputed.join(reported_by_rep(reported_earnings, periods), ["comp_period_id", "rep_id"], "full_outer")
+    difference = F.coalesce("reported", F.lit(0)) - F.coalesce("recomputed", F.lit(0))
     status = (
-        F.when(F.col("reported").isNull() & F.col("recomputed").isNotNull(), "not_in_payroll")
-        .when(F.col("recomputed").isNull(), "not_recomputed")
-        .when(F.col("recomputed") != F.col("reported"), "differs")
-    )
-    return (
-        j.withColumn("status", status)
-        .where(F.col("status").isNotNull())
-        .select(
-            "comp_period_id", "rep_id", "employee_id", "plan_id", "recomputed", "reported",
-            (F.coalesce(F.col("reported"), F.lit(0)) - F.coalesce(F.col("recomputed"), F.lit(0)))
-            .cast(MONEY2).alias("difference"),
-            "status",
-        )
+        F.when(F.col("reported").isNull(), "not_reported")
+        .when(F.col("recomputed").isNull(), "not_recomputed").otherwise("differs")
     )
+    return j.where(difference != 0).select(
+        "comp_period_id", "rep_id", "plan_id", "recomputed", "reported",
+        difference.cast(MONEY2).alias("difference"), status.alias("status"))
+
+
+def propose_true_ups(earnings: DataFrame, reported_earnings: DataFrame, adjustments: DataFrame,
+                     periods: DataFrame) -> DataFrame:
+    """Per rep, what locked periods owe after reported earnings and approved adjustments.
+
+    A negative true-up was overpaid.  It lands in the earliest open period.
+    """
+    locked = dimension(periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id"))
+    sides = {
+        "recomputed": earnings.join(locked, "comp_period_id").select("rep_id", F.col("earned").alias("_v")),
+        "reported": reported_by_rep(reported_earnings, periods).select("rep_id", F.col("reported").alias("_v")),
+        "adjusted": approved_adjustments(adjustments).select("rep_id", cents("amount").alias("_v")),
+    }
+    parts = [df.select("rep_id", *[(F.col("_v") if s == name else F.lit(None)).cast(MONEY2).alias(s) for s in sides])
+             for name, df in sides.items()]
+    per_rep = reduce(DataFrame.unionByName, parts).groupBy("rep_id").agg(
+        *[F.coalesce(F.sum(s), F.lit(0)).cast(MONEY2).alias(s) for s in sides])
+    landing = periods.where(F.col("lock_ts").isNull()).orderBy("period_start", "comp_period_id").first()
+    owed = F.col("recomputed") - F.col("reported") - F.col("adjusted")
+    return per_rep.withColumn("true_up", owed.cast(MONEY2)).where("true_up != 0").withColumn(
+        "landing_period_id", F.lit(landing and landing["comp_period_id"]).cast("string"))
 
 
 def retro_change_impact(before: DataFrame, after: DataFrame,

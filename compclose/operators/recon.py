@@ -26,7 +26,7 @@ STAGES = {
 }
 
 
-def _stage(per_period: DataFrame, periods: DataFrame, stage: str, keys: list[str]) -> DataFrame:
+def stage_rows(per_period: DataFrame, periods: DataFrame, stage: str, keys: list[str]) -> DataFrame:
     """Fill a stage's per-period totals out to every period (count 0, total NULL)."""
     grid = dimension(periods.select("comp_period_id"))
     if keys != ["comp_period_id"]:
@@ -59,14 +59,14 @@ def bookings_total(raw_opportunities: DataFrame, periods: DataFrame,
     k = ["comp_period_id", *keys]
     won = won_rows(raw_opportunities).select("close_date", "amount", *keys)
     stamped = assign_period(won, "close_date", periods)
-    return _stage(_totals(stamped, cents("amount"), k), periods, "SFDC_CLOSED_WON_RAW", k)
+    return stage_rows(_totals(stamped, cents("amount"), k), periods, "SFDC_CLOSED_WON_RAW", k)
 
 
 def curated_total(opportunities: DataFrame, periods: DataFrame,
                   keys: tuple[str, ...] = ()) -> DataFrame:
     """Stage 2: curated deal rows per period."""
     k = ["comp_period_id", *keys]
-    return _stage(_totals(opportunities, F.col("amount"), k), periods,
+    return stage_rows(_totals(opportunities, F.col("amount"), k), periods,
                   "CURATED_OPPORTUNITY_FACT", k)
 
 
@@ -74,7 +74,7 @@ def credited_total(credit: DataFrame, periods: DataFrame,
                    keys: tuple[str, ...] = ()) -> DataFrame:
     """Stage 3: credit rows per period, all types and reps, eligible or not."""
     k = ["comp_period_id", *keys]
-    return _stage(_totals(credit, F.col("credit"), k), periods, "CREDITED_SPLIT_PROXY", k)
+    return stage_rows(_totals(credit, F.col("credit"), k), periods, "CREDITED_SPLIT_PROXY", k)
 
 
 def stack_spine(stages: list[DataFrame], keys: list[str]) -> DataFrame:

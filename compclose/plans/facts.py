@@ -8,6 +8,7 @@ the run they want (normally the latest).
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,50 @@ def fact_counts(facts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# ---------------------------------------------------------------- current version
+
+def published_versions(spark: SparkSession, store: str) -> dict[int, str]:
+    """Folder of every published version of the curated tables in ``store``."""
+    rows = BatchTable(spark, f"{store}/published").read()
+    return {} if rows is None else {r["version"]: r["folder"] for r in rows.select("version", "folder").collect()}
+
+
+def publish_curated_facts(raw_opportunities: DataFrame, raw_splits: DataFrame, raw_employees: DataFrame,
+                          periods: DataFrame, store: str) -> int:
+    """Write the three curated tables as the next version, then make it the current one.
+
+    Until all three are written readers keep finding the version before.
+    """
+    spark = periods.sparkSession
+    version = max(published_versions(spark, store), default=0) + 1
+    folder = f"{store}/tables/{version}-{uuid.uuid4().hex}"
+    write_curated_facts(raw_opportunities, raw_splits, raw_employees, periods, folder)
+    BatchTable(spark, f"{store}/published").write(
+        spark.createDataFrame([(version, folder)], "version int, folder string"), str(version))
+    return version
+
+
+def current_curated_facts(spark: SparkSession, store: str, version: int | None = None) -> dict[str, DataFrame]:
+    """The curated tables of ``version``, by default of the current one."""
+    versions = published_versions(spark, store)
+    return read_curated_facts(spark, versions[version or max(versions)])
+
+
+def version_totals(spark: SparkSession, store: str) -> DataFrame:
+    """Rows and deal amount per published version, fact and period."""
+    versions, parts = published_versions(spark, store), []
+    for version, folder in sorted(versions.items()):
+        for fact, rows in read_curated_facts(spark, folder).items():
+            period = F.lit(None).cast("string") if fact == "reps" else F.col("comp_period_id")
+            amount = F.col("amount") if fact == "opportunities" else F.lit(None)
+            parts.append(rows.select(period.alias("comp_period_id"), amount.cast("decimal(18,2)").alias("amount"))
+                         .groupBy("comp_period_id").agg(F.count(F.lit(1)).alias("row_count"),
+                                                        F.sum("amount").cast("decimal(38,2)").alias("amount_total"))
+                         .select(F.lit(version).alias("version"), F.lit(fact).alias("fact"), "comp_period_id",
+                                 "row_count", "amount_total", F.lit(version == max(versions)).alias("is_current")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- incremental deal fact
 
 STATE_COLUMNS = [

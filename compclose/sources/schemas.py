@@ -72,6 +72,22 @@ SCHEMAS: dict[str, T.StructType] = {
         ("reason_code", S), ("amount", F64), ("approved", B), ("approved_by", S),
         ("approved_date", D), ("created_ts", TS), ("note", S),
     ),
+    "fx_rates": _schema(
+        ("currency", S), ("rate_date", D), ("usd_rate", F64), ("published_ts", TS)
+    ),
+    "issue_log": _schema(
+        ("issue_id", I64), ("comp_period_id", S), ("rep_id", S), ("issue_type", S),
+        ("impact", F64), ("opened_ts", TS), ("resolved_ts", TS), ("finance_acknowledged", B),
+        ("description", S),
+    ),
+    "variance_explanations": _schema(
+        ("comp_period_id", S), ("stage", S), ("entity_id", S), ("reason_code", S),
+        ("explanation", S), ("finance_approved", B), ("approved_by", S), ("explained_ts", TS),
+    ),
+    "reported_earnings": _schema(
+        ("comp_period_id", S), ("rep_id", S), ("plan_id", S), ("component", S),
+        ("earned", F64), ("reported_ts", TS),
+    ),
 }
 
 # The five raw extracts a close stages (CRM deals and splits, HR, billing, usage).
