@@ -4,35 +4,38 @@
    block keeps its distinct words once and each document as positions in that
    list.
 2. The blocks' word lists meet by word hash.  Each distinct word of the corpus
-   is encoded once there, and its piece texts are looked up by id.
-3. The ids return to the blocks, and every document is put together by position.
+   is encoded once there.
+3. The ids return to the blocks, where their piece texts are looked up by id and
+   every document is put together by position.
 
 Only word lists, their ids and compressed positions are shuffled, never texts.
+A block is known by its task and number, so the documents must come in the same
+order when a lost task runs again: from a table, not straight from a shuffle.
 Null texts count as empty, repeated rows and null ids each keep their own output
 row, an empty table gives an empty result, and other columns are ignored.
 """
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from compclose.llm.storage import written
-from compclose.llm.word_tokens import word_encoder
+from compclose.llm.word_tokens import REMEMBERED_WORDS, word_encoder
 
 #: Words after which a block is closed; a longer document is a block of its own.
 BLOCK_WORDS = 2_000_000
 
-_BLOCKS = ("block string, doc_ids array<bigint>, sizes array<bigint>, positions binary, "
-           "words array<struct<bucket int, ranks binary, list binary>>")
-_ENCODED = "block string, ranks binary, ids binary, id_counts binary"
-_DOCUMENTS = "doc_id bigint, n_tokens bigint, ids binary, decoded binary"
+# A block's own row has its documents and positions, the others a word list or its ids.
+_DOCS = "block bigint, doc_ids array<string>, sizes array<bigint>, positions binary, ranks binary"
+_WORDS = f"{_DOCS}, place bigint, words binary"
+_ENCODED = f"{_DOCS}, ids binary, id_counts binary"
+_DOCUMENTS = "doc_id string, n_tokens bigint, ids binary, decoded binary"
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -46,7 +49,7 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def _split_into_blocks(n_buckets: int, block_words: int):
-    def close(docs: list, sizes: list, places: list, index: dict[bytes, int]) -> dict:
+    def close(block: int, docs: list, sizes: list, places: list, index: dict[bytes, int]) -> pd.DataFrame:
         words, at = list(index), np.concatenate(places)
         # Frequent words first: their positions are small numbers and compress well.
         order = np.argsort(-np.bincount(at, minlength=len(words)), kind="stable")
@@ -55,53 +58,69 @@ def _split_into_blocks(n_buckets: int, block_words: int):
         bucket = np.fromiter((zlib.crc32(words[i]) % n_buckets for i in order), np.int64, len(words))
         ranks = np.argsort(bucket, kind="stable")
         edges = np.flatnonzero(np.diff(bucket[ranks], prepend=-1, append=-1))
-        lists = [
-            {"bucket": int(bucket[ranks[a]]), "ranks": _pack(np.diff(ranks[a:b], prepend=0)),
-             "list": zlib.compress(b" ".join(words[i] for i in order[ranks[a:b]]), 1)}
+        rows = [(block, docs, sizes, _pack(rank[at]), None, n_buckets + block, None)]
+        rows += [
+            (block, None, None, None, _pack(np.diff(ranks[a:b], prepend=0)), int(bucket[ranks[a]]),
+             zlib.compress(b" ".join(words[i] for i in order[ranks[a:b]]), 1))
             for a, b in zip(edges[:-1], edges[1:])
         ]
-        return {"block": uuid.uuid4().hex, "doc_ids": docs, "sizes": sizes, "positions": _pack(rank[at]),
-                "words": lists}
+        names = ["block", "doc_ids", "sizes", "positions", "ranks", "place", "words"]
+        return pd.DataFrame(rows, columns=names, dtype=object)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block = TaskContext.get().partitionId() << 32
         docs, sizes, places, index, held = [], [], [], {}, 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = text.split()
-                docs.append(None if pd.isna(doc_id) else int(doc_id))
+                docs.append(doc_id)
                 sizes.append(len(words))
                 places.append(np.fromiter(
                     (index.setdefault(w, len(index)) for w in words), np.uint32, len(words)))
                 held += len(words)
                 if held >= block_words:
-                    yield pd.DataFrame([close(docs, sizes, places, index)])
+                    yield close(block, docs, sizes, places, index)
+                    block += 1
                     docs, sizes, places, index, held = [], [], [], {}, 0
         if docs:
-            yield pd.DataFrame([close(docs, sizes, places, index)])
+            yield close(block, docs, sizes, places, index)
 
     return split
 
 
 def _encode_words(definition: str):
-    def encode(group: pd.DataFrame) -> pd.DataFrame:
-        encoder, table, ids, counts = word_encoder(definition), {}, [], []
-        for words in group["list"]:
-            own = []
-            for word in zlib.decompress(words).split(b" "):
-                found = table.get(word)
-                if found is None:
-                    found = table[word] = encoder.ids(word)
-                own.append(found)
-            ids.append(_pack(np.frombuffer(b"".join(own), "<u4")))
-            counts.append(_pack(np.fromiter(map(len, own), np.int64, len(own)) // 4))
-        return pd.DataFrame({"block": group["block"], "ranks": group["ranks"], "ids": ids, "id_counts": counts})
+    """Turn word lists into ids; the blocks' own rows pass through."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, table = word_encoder(definition), {}
+        for batch in batches:
+            ids, counts = [], []
+            for words in batch["words"]:
+                if words is None:
+                    ids.append(None)
+                    counts.append(None)
+                    continue
+                own = []
+                for word in zlib.decompress(words).split(b" "):
+                    found = table.get(word)
+                    if found is None:
+                        found = table[word] = encoder.ids(word)
+                    own.append(found)
+                ids.append(_pack(np.frombuffer(b"".join(own), "<u4")))
+                counts.append(_pack(np.fromiter(map(len, own), np.int64, len(own)) // 4))
+                if len(table) > REMEMBERED_WORDS:
+                    table.clear()
+            yield batch.drop(columns=["place", "words"]).assign(
+                ids=pd.Series(ids, batch.index, object), id_counts=pd.Series(counts, batch.index, object))
 
     return encode
 
 
 def _assemble(definition: str):
-    def assemble(blocks: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
+    def assemble(rows: pd.DataFrame) -> pd.DataFrame:
         pieces = word_encoder(definition).pieces()
+        own_row = rows["positions"].notna()
+        block, encoded = rows[own_row].iloc[0], rows[~own_row]
         n_words = sum(len(_unpack(r)) for r in encoded["ranks"])
         ids, texts = [b""] * n_words, [b""] * n_words
         for ranks, packed, counts in encoded[["ranks", "ids", "id_counts"]].itertuples(index=False):
@@ -111,7 +130,7 @@ def _assemble(definition: str):
                 ids[rank] = data[4 * at:4 * (at + size)]
                 texts[rank] = b" ".join(names[at:at + size])
                 at += size
-        block, out, at = blocks.iloc[0], [], 0
+        out, at = [], 0
         places = _unpack(block["positions"])
         for doc_id, size in zip(block["doc_ids"], block["sizes"]):
             own = places[at:at + size].tolist()
@@ -119,8 +138,7 @@ def _assemble(definition: str):
             whole = b"".join(map(ids.__getitem__, own))
             decoded = b" ".join(filter(None, map(texts.__getitem__, own)))
             out.append((doc_id, len(whole) // 4, whole, decoded))
-        made = pd.DataFrame(out, columns=["doc_id", "n_tokens", "ids", "decoded"])
-        return made.astype({"doc_id": "Int64"})
+        return pd.DataFrame(out, columns=["doc_id", "n_tokens", "ids", "decoded"])
 
     return assemble
 
@@ -135,20 +153,14 @@ def encode_documents(docs: DataFrame, definition: str, block_words: int = BLOCK_
     spark = docs.sparkSession
     n_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.col("doc_id").cast("string").alias("doc_id"),
         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
     )
-    blocks = written(texts.mapInPandas(_split_into_blocks(n_buckets, block_words), _BLOCKS), "word-blocks")
-    encoded = (
-        blocks.select("block", F.inline("words"))
-        .groupBy("bucket")
-        .applyInPandas(_encode_words(definition), _ENCODED)
-    )
-    positions = blocks.select("block", "doc_ids", "sizes", "positions")
     return (
-        positions.groupBy("block")
-        .cogroup(encoded.groupBy("block"))
-        .applyInPandas(_assemble(definition), _DOCUMENTS)
+        texts.mapInPandas(_split_into_blocks(n_buckets, block_words), _WORDS)
+        .repartition("place").mapInPandas(_encode_words(definition), _ENCODED)
+        .groupBy("block").applyInPandas(_assemble(definition), _DOCUMENTS)
+        .withColumn("doc_id", F.col("doc_id").cast("bigint"))
     )
 
 
