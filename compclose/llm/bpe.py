@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,17 @@ _ENCODED = f"{_DOCS}, ids binary, id_counts binary"
 _DOCUMENTS = "doc_id string, n_tokens bigint, ids binary, decoded binary"
 
 
+def _compressed(data: bytes) -> bytes:
+    return zstandard.compress(data, 12)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compressed unsigned integers, bytes of equal weight together."""
-    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return _compressed(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
@@ -61,7 +66,7 @@ def _split_into_blocks(n_buckets: int, block_words: int):
         rows = [(block, docs, sizes, _pack(rank[at]), None, n_buckets + block, None)]
         rows += [
             (block, None, None, None, _pack(np.diff(ranks[a:b], prepend=0)), int(bucket[ranks[a]]),
-             zlib.compress(b" ".join(words[i] for i in order[ranks[a:b]]), 1))
+             _compressed(b" ".join(words[i] for i in order[ranks[a:b]])))
             for a, b in zip(edges[:-1], edges[1:])
         ]
         names = ["block", "doc_ids", "sizes", "positions", "ranks", "place", "words"]
@@ -101,7 +106,7 @@ def _encode_words(definition: str):
                     counts.append(None)
                     continue
                 own = []
-                for word in zlib.decompress(words).split(b" "):
+                for word in zstandard.decompress(words).split(b" "):
                     found = table.get(word)
                     if found is None:
                         found = table[word] = encoder.ids(word)
