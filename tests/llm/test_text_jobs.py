@@ -190,12 +190,47 @@ def test_language_model_prefers_the_target(spark, docs, empty):
     rows = [(i, " ".join(rng.choices(a if i % 2 else b, k=80))) for i in range(200)]
     mixed = spark.createDataFrame(rows, "doc_id long, text string")
     target = spark.createDataFrame([(i,) for i in range(1, 100, 2)], "doc_id long")
-    tables = lm_scoring.Tables(1 << 16, 1 << 17)
-    scores = {r.doc_id: r.entropy_difference for r in lm_scoring.scored(mixed, target, tables).collect()}
+    scores = {r.doc_id: r.entropy_difference for r in lm_scoring.scored(mixed, target).collect()}
     unseen = range(100, 200)
     assert max(scores[i] for i in unseen if i % 2) < min(scores[i] for i in unseen if not i % 2)
-    assert lm_scoring.scored(docs, target, tables).count() == docs.count()
-    assert lm_scoring.scored(empty, target, tables).count() == 0
+    assert lm_scoring.scored(docs, target).count() == docs.count()
+    assert lm_scoring.scored(empty, target).count() == 0
+
+
+def test_language_model_counts_every_pair_by_itself(spark, monkeypatch):
+    # Many more distinct words and pairs than a small table could keep apart, in several chunks.
+    monkeypatch.setattr(lm_scoring, "SLICE_WORDS", 100)
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.3)) % 10**6}" for _ in range(400))) for i in range(300)]
+    rows += [rows[0], (None, "w1 w2 W1"), (1000, "")]
+    target = set(range(0, 300, 3))
+    words = [t.lower().split() for _, t in rows]
+    counts = [Counter(), Counter()]  # of all texts and of the target
+    for (i, _), w in zip(rows, words):
+        for model in (0, 1) if i in target else (0,):
+            counts[model].update([*w, *zip(w, w[1:])])
+    sums = [sum(n for k, n in c.items() if isinstance(k, str)) for c in counts]
+    size = sum(isinstance(k, str) for k in counts[0])
+    want = []
+    for (i, _), w in zip(rows, words):
+        own, losses = Counter([*w, *zip(w, w[1:])]), []
+        for model in (1, 0):
+            out = own if i in target or not model else Counter()
+            total, loss = max(sums[model] - sum(out[x] for x in set(w)), 1), 0
+            for before, x in zip([None, *w], w):
+                p = 0.05 * (counts[0][x] - own[x] + 1) / (sums[0] - len(w) + size)
+                p += 0.45 * (counts[model][x] - out[x]) / total
+                if before:
+                    pair = counts[model][before, x] - out[before, x]
+                    p += 0.5 * pair / max(counts[model][before] - out[before], 1)
+                loss -= np.log2(p)
+            losses.append(loss / len(w) if w else None)
+        want.append((i, len(w), *losses))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i,) for i in target], "doc_id long")
+    got = [tuple(r)[:4] for r in lm_scoring.scored(texts, marks).collect()]
+    for a, b in zip(_ordered(got), _ordered(want), strict=True):
+        assert a[:2] == b[:2] and a[2:] == (pytest.approx(b[2:]) if b[1] else b[2:])
 
 
 def test_toxicity_learns_insults_but_not_group_names(spark, docs, empty):
