@@ -1,27 +1,36 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good documents.
 
 Every document gets plain text measures.  Fixed base rules reject documents
-that are too short or mostly repetition.  Each further measure has a ladder of
-cutoffs from lenient to strict; the labelled good documents of a stratum decide
-how far down the ladder the rule may go.  A cutoff is allowed when an exact
-binomial test rules out, at the chosen confidence, that it rejects more than
-the tolerated share of good documents.  The tolerance is divided by the number
-of measures and the error probability by the number of all tests made, so the
-guarantee holds for a stratum's rules together.
+that are too short or mostly repetition.  Each further measure has cutoffs from
+lenient to strict, and one ladder tightens them measure by measure.  Symbols and
+long words come first: ordinary prose has few, while good texts repeat lines and
+phrases too, and the first failure ends the ladder.  The labelled good
+documents of a stratum decide how far down the ladder its cutoffs may go.  A rung
+is allowed when an exact binomial test rules out, at the chosen confidence, that
+its cutoffs together reject more than the tolerated share of good documents.  The
+tests go down in fixed order and end with the first failure, so they need no
+correction for the number of rungs; the error probability is divided by the number
+of ladders tested.
+
+A stratum whose labels cannot pass a test even if none is rejected is pooled with
+all others like it, those without any labels included.  The guarantee then holds
+for the pool as a whole.
 
 Everything runs as DataFrame expressions; the tests are computed in SQL too.
 
 Null texts have no words and fail the base rules.  Documents without a stratum
-form one of their own, as do those of strata without labels, where only the
-base rules apply.  Repeated rows are judged alike, null ids are kept, empty
+form one of their own.  Where even the pool has too few labels, only the base rules
+apply.  Repeated rows are judged alike, null ids are kept, empty
 tables give empty results, and other columns pass through ``accepted``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from compclose.llm.storage import written
@@ -35,17 +44,17 @@ _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 class Risk:
     """What the thresholds guarantee, and the ladders they are chosen from.
 
-    ``tolerance``: share of a stratum's good documents that may be rejected by
-    all chosen cutoffs together; ``error``: probability that this fails anywhere.
+    ``tolerance``: share of a stratum's (or the pool's) good documents that may be
+    rejected by all chosen cutoffs together; ``error``: probability that this fails anywhere.
     """
 
     tolerance: float = 0.02
     error: float = 0.05
     ladders: dict[str, tuple[float, ...]] = field(default_factory=lambda: {
         "symbol_share": (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05),
-        "dup_line_share": (0.5, 0.3, 0.2, 0.1, 0.05),
-        "repeat_share": (0.4, 0.3, 0.2, 0.1),
         "mean_word_chars": (40.0, 25.0, 18.0, 14.0, 12.0, 10.0),
+        "repeat_share": (0.4, 0.3, 0.2, 0.1),
+        "dup_line_share": (0.5, 0.3, 0.2, 0.1, 0.05),
     })
 
 
@@ -118,53 +127,65 @@ def log_binomial_cdf(k: Column, n: Column, p: float) -> Column:
     return F.aggregate(steps, F.struct(first.alias("term"), first.alias("total")), add, lambda s: s.total)
 
 
+def rungs(risk: Risk) -> list[dict[str, float]]:
+    """The cutoffs in force at every rung: one measure after the other goes down its cutoffs."""
+    out: list[dict[str, float]] = [{}]
+    for name, cuts in risk.ladders.items():
+        for cut in cuts:
+            out.append(out[-1] | {name: cut})
+    return out[1:]
+
+
 def thresholds(measured: DataFrame, labels: DataFrame, risk: Risk) -> DataFrame:
-    """Per stratum and measure the strictest cutoff that keeps the guarantee.
+    """Cutoffs per stratum with enough labels, and of the pool of all others (stratum null).
 
     ``measured``: doc_id, stratum and ``_m``; ``labels``: doc_id, quality (1 is
-    good).  Cutoffs are tested from lenient to strict up to the first that fails.
+    good).  Cutoffs are null where none keeps the guarantee.
     """
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    ladder = F.array(*[
-        F.struct(F.lit(name).alias("measure"), F.lit(cut).alias("cutoff"), (shares()[name] > cut).alias("over"))
-        for name, cuts in risk.ladders.items() for cut in cuts
+    ladder = rungs(risk)
+    over = F.array(*[
+        F.struct(F.lit(i).alias("rung"), reduce(or_, [shares()[m] > cut for m, cut in cuts.items()]).alias("over"))
+        for i, cuts in enumerate(ladder)
     ])
-    counts = (
-        measured.where(~base_failed()).join(good, "doc_id")
-        .select("stratum", F.inline(ladder))
-        .groupBy("stratum", "measure", "cutoff")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("over").cast("long")).alias("k"))
-    )
-    n_tests = sum(map(len, risk.ladders.values()))
-    strata = counts.agg(F.greatest(F.count_distinct("stratum"), F.lit(1)).alias("strata"))
-    share = risk.tolerance / len(risk.ladders)
-    tested = counts.join(F.broadcast(strata)).withColumn(
-        "passes",
-        log_binomial_cdf(F.col("k"), F.col("n"), share) <= F.log(F.lit(risk.error / n_tests) / F.col("strata")))
-    failed = F.max(F.when(~F.col("passes"), F.col("cutoff")))
+    counts = written(
+        measured.where(~base_failed()).join(good, "doc_id").select("stratum", F.inline(over))
+        .groupBy("stratum", "rung")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("over").cast("long")).alias("k")), "quality-counts")
+    # From the largest stratum on, as long as it could pass beside those before it and the pool.
+    place = F.row_number().over(Window.orderBy(F.desc("n"), "stratum"))
+    alone = counts.where("rung = 0").select("stratum", "n", place.alias("place")).where(
+        F.col("n") * F.log(F.lit(1 - risk.tolerance)) <= F.log(F.lit(risk.error) / (F.col("place") + 1))
+    ).select(F.col("stratum").alias("_alone"))
+    tests = alone.agg((F.count(F.lit(1)) + 1).alias("tests"))
+    failed = F.min(F.when(~F.col("passes"), F.col("rung")))
+    cutoffs = F.array(*[F.struct(*[F.lit(cuts.get(m)).cast("double").alias(m) for m in risk.ladders])
+                        for cuts in [{}, *ladder]])
     return (
-        tested.groupBy("stratum", "measure")
-        .agg(failed.alias("failed"), F.collect_list(F.when(F.col("passes"), F.col("cutoff"))).alias("passed"))
-        .select("stratum", "measure", F.array_min(F.filter(
-            "passed", lambda c: F.col("failed").isNull() | (c > F.col("failed")))).alias("cutoff"))
-        .where(F.col("cutoff").isNotNull())
-        .groupBy("stratum").pivot("measure", list(risk.ladders)).agg(F.first("cutoff"))
+        counts.join(F.broadcast(alone), F.col("stratum") == F.col("_alone"), "left")
+        .groupBy(F.col("_alone").alias("stratum"), "rung").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+        .join(F.broadcast(tests))
+        .withColumn("passes", log_binomial_cdf(F.col("k"), F.col("n"), risk.tolerance)
+                    <= F.log(F.lit(risk.error) / F.col("tests")))
+        .groupBy("stratum").agg(F.coalesce(failed, F.lit(len(ladder))).alias("allowed"))
+        .select("stratum", F.element_at(cutoffs, F.col("allowed") + 1).alias("_c")).select("stratum", "_c.*")
     )
 
 
 def _verdict(measured: DataFrame, cutoffs: DataFrame, risk: Risk) -> DataFrame:
-    """``measured`` with base_failed and kept; ``cutoffs`` has one row per stratum.
+    """``measured`` with base_failed and kept; ``cutoffs`` as from ``thresholds``.
 
-    Passing a test takes hundreds of labelled good documents, so strata with
-    cutoffs are few and every task gets them all: no text moves for its stratum.
+    A stratum of its own takes hundreds of labelled good documents, so there are
+    few and every task gets their cutoffs: no text moves for its stratum.
     """
-    names = {name: f"_cut_{name}" for name in risk.ladders}
-    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), *[F.col(a).alias(b) for a, b in names.items()])
-    over = F.lit(False)
-    for name, cut in names.items():
-        over = over | F.coalesce(shares()[name] > F.col(cut), F.lit(False))
+    cutoffs = written(cutoffs, "quality-cutoffs")
+    chosen = F.struct(*risk.ladders)
+    own = cutoffs.where("stratum is not null").select(F.col("stratum").alias("_stratum"), chosen.alias("_own"))
+    pool = cutoffs.where("stratum is null").agg(F.first(chosen).alias("_pool"))
+    cut = F.when(F.col("_stratum").isNotNull(), F.col("_own")).otherwise(F.col("_pool"))
+    over = reduce(or_, [F.coalesce(shares()[name] > cut[name], F.lit(False)) for name in risk.ladders])
     return (
-        measured.join(F.broadcast(cutoffs), F.col("stratum") == F.col("_stratum"), "left")
+        measured.join(F.broadcast(own), F.col("stratum") == F.col("_stratum"), "left").join(F.broadcast(pool))
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~over)
     )

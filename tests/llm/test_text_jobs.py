@@ -157,6 +157,22 @@ def test_cutoffs_keep_good_and_drop_bad_documents(spark):
     assert kept == set(range(3000))
 
 
+def test_small_strata_get_cutoffs_too(spark):
+    # Made-up texts: 240 labelled good ones are enough for a language, 100 in each of three languages for their pool.
+    sizes = {"en": 2000, "de": 240, "a": 100, "b": 100, "c": 100, "none": 0}
+    docs, good, want = [], [], set()
+    for lang, size in sizes.items():
+        for i in range(size + 10):
+            text = " ".join(f"word{i}x{j}" for j in range(60))
+            docs.append((len(docs), text if i < size else text.replace(" ", "$$$ "), lang))
+            if i < size:
+                good.append((docs[-1][0], 1))
+                want.add(docs[-1][0])
+    labels = spark.createDataFrame(good, "doc_id long, quality int")
+    rows = quality.judged(spark.createDataFrame(docs, "doc_id long, text string, lang string"), labels).collect()
+    assert {r.doc_id for r in rows if r.kept} == want
+
+
 def test_license_phrases(docs, empty):
     def phrases(text):
         words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
