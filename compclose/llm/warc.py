@@ -6,10 +6,12 @@ id is stored and the others refer to it.  Spark's text writer puts the members
 into files; its line separator is an empty gzip member, so the files are plain
 multi-member archives that any WARC tool reads.
 
-*Reading.*  A record counts when its member unpacks, its version line, headers
-and length are sound, and its payload matches its digest.  After a failed check
-the reader searches for the next gzip member or version line that begins a sound
-record, goes on there and logs the bytes between as a gap.
+*Reading.*  A record counts when its version line, headers and length are sound and
+its payload matches its digest.  After a failed check the reader searches for the
+next gzip member or version line that begins a sound record, goes on there and logs
+the bytes between as a gap.  It does the same in the unpacked bytes of a member, and
+a damaged member counts as far as it unpacks.  If a member's checksum or code fails
+but no record in it does, a header may be wrong: its records then have a ``problem``.
 
 Null pages are empty payloads.  Pages without an id, and repeated rows of the id
 that is stored, are stored themselves.  An empty table gives an empty archive and
@@ -37,6 +39,7 @@ RECORDS_PER_FILE = 1_000
 
 _GZIP = b"\x1f\x8b\x08"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _CHUNK = 1 << 16
 _RECORDS = ("file string, start bigint, length bigint, problem string, page_id bigint, url string, "
             "record_type string, refers_to bigint, payload binary, payload_bytes bigint, payload_digest string")
@@ -104,19 +107,29 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 1000,
     )
 
 
-def _unpack(data: memoryview, at: int) -> tuple[bytes, int] | None:
-    """The gzip member at ``at`` and the place after it; None if it is damaged."""
+def _unpack(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``at`` unpacks to, the place after it, and its damage: cut or broken.
+
+    Of a damaged member, everything before the error and the error's place.
+    """
     unpacker, out, end = zlib.decompressobj(31), [], at
-    try:
-        while not unpacker.eof:
-            chunk = data[end:end + _CHUNK]
-            if not chunk:
-                return None
+    while not unpacker.eof:
+        chunk = data[end:end + _CHUNK]
+        if not chunk:
+            return b"".join(out), end, "cut"
+        before = unpacker.copy()
+        try:
             out.append(unpacker.decompress(chunk))
-            end += len(chunk)
-    except zlib.error:
-        return None
-    return b"".join(out), end - len(unpacker.unused_data)
+        except zlib.error:
+            # Byte by byte, so that nothing before the error is lost with its chunk.
+            try:
+                while True:
+                    out.append(before.decompress(data[end:end + 1]))
+                    end += 1
+            except zlib.error:
+                return b"".join(out), end, "broken"
+        end += len(chunk)
+    return b"".join(out), end - len(unpacker.unused_data), None
 
 
 def _page(name: str | None) -> int | None:
@@ -160,40 +173,66 @@ def _parsed(data: bytes, at: int) -> tuple[dict, int] | None:
             "payload_digest": digest}, after + 4
 
 
+def _inside(member: bytes) -> tuple[list[dict], list[tuple[int, int]]]:
+    """The sound records of an unpacked member and the (start, end) of the gaps between them."""
+    found, gaps, place, gap = [], [], 0, None
+    while place < len(member):
+        record = _parsed(member, place)
+        if record:
+            if gap is not None:
+                gaps.append((gap, place))
+                gap = None
+            found.append(record[0])
+            place = record[1]
+        else:
+            gap = place if gap is None else gap
+            start = _VERSION.search(member, place + 1)
+            place = start.start() if start else len(member)
+    return found, gaps if gap is None else [*gaps, (gap, len(member))]
+
+
 def salvage(data: bytes) -> Iterator[dict]:
-    """All sound records of an archive, and a row with a ``problem`` for every gap."""
+    """All sound records of an archive, and a row with a ``problem`` for every gap.
+
+    ``start`` and ``length`` are places in the file; for a gap inside a gzip member
+    they are the member's, and ``problem`` names the unpacked bytes.  A damaged
+    member reaches up to the next sound start.
+    """
     view, at, gap = memoryview(data), 0, None
+    # Rows of a damaged member from ``gap`` on, and the place up to which it was unpacked.
+    held, read = [{"problem": "no sound record"}], 0
     while at < len(data):
-        found, end = [], None
+        rows, end, damage = [], None, None
         if data.startswith(_GZIP, at):
-            member = _unpack(view, at)
-            if member:
-                inner, end = member
-                place = 0
-                while place < len(inner):
-                    record = _parsed(inner, place)
-                    if not record:
-                        found, end = [], None
-                        break
-                    found.append(record[0])
-                    place = record[1]
-        else:
+            member, after, damage = _unpack(view, at)
+            rows, gaps = _inside(member)
+            if rows or not (member or damage):
+                end = after
+                if damage == "broken" and not gaps:
+                    rows = [r | {"problem": "damaged member, headers may be wrong"} for r in rows]
+                elif damage and not gaps:
+                    rows.append({"problem": "member without its end"})
+                rows += [{"problem": f"no sound record in unpacked bytes {a} to {b}"} for a, b in gaps]
+        elif at >= read:
             record = _parsed(data, at)
             if record:
-                found, end = [record[0]], record[1]
-        if end is None:
-            gap = at if gap is None else gap
-            start = _START.search(data, at + 1)
-            at = start.start() if start else len(data)
-            continue
-        if gap is not None:
-            yield {"start": gap, "length": at - gap, "problem": "no sound record"}
-            gap = None
-        for record in found:
-            yield record | {"start": at, "length": end - at}
-        at = end
+                rows, end = [record[0]], record[1]
+        if end is not None:
+            if gap is not None:
+                yield from (r | {"start": gap, "length": at - gap} for r in held)
+                gap, held = None, [{"problem": "no sound record"}]
+            if not damage:
+                yield from (r | {"start": at, "length": end - at} for r in rows)
+                at = end
+                continue
+            gap, held, read = at, rows, end
+        elif gap is None:
+            gap = at
+        # A damaged member may seem to reach into the next one, so the search starts inside it.
+        start = _START.search(data, at + 1)
+        at = start.start() if start else len(data)
     if gap is not None:
-        yield {"start": gap, "length": len(data) - gap, "problem": "no sound record"}
+        yield from (r | {"start": gap, "length": len(data) - gap} for r in held)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

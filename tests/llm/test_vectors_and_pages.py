@@ -1,6 +1,7 @@
 """Vector search and web archives against brute force, round trips and damaged files."""
 
 import hashlib
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,3 +59,37 @@ def test_salvage_skips_and_logs_damage():
         gaps = [(r["start"], r["length"]) for r in found if "problem" in r]
         after = len(parts[0]) + len(damaged) + len(parts[2])
         assert gaps == [(len(parts[0]), len(damaged)), (after, 5), (after + 5 + len(parts[3]), len(parts[4]) - 20)]
+
+
+def test_salvage_keeps_the_sound_records_of_a_damaged_member():
+    # Deliberately damaged archives, made up for the test.
+    rng = np.random.default_rng(5)
+    records = []
+    for i in range(6):
+        data = rng.bytes(3000).hex().encode()
+        records.append(warc._record(i, "u", data, hashlib.sha1(data).hexdigest(), None, "2024-01-01T00:00:00Z"))
+    bad = records[2].replace(b"Content-Length: ", b"Content-Length: x")
+    last = warc._packed(records[5])
+
+    def pages(data):
+        return [r["page_id"] for r in warc.salvage(data) if "problem" not in r]
+
+    one = warc._packed(b"".join([*records[:2], bad, *records[3:5]]))
+    assert pages(one + last) == [0, 1, 3, 4, 5]
+    gap = [r for r in warc.salvage(one + last) if "problem" in r]
+    start = len(records[0] + records[1])
+    assert [(r["start"], r["length"]) for r in gap] == [(0, len(one))]
+    assert gap[0]["problem"].endswith(f"{start} to {start + len(bad)}")
+
+    whole = warc._packed(b"".join(records[:5]))
+    assert pages(whole[:-1000]) == [0, 1, 2, 3]
+    broken = bytearray(whole)
+    broken[-1] ^= 0xFF  # the length in the trailer
+    assert pages(bytes(broken) + last) == [5]
+    unproven = [r["page_id"] for r in warc.salvage(bytes(broken) + last) if "problem" in r]
+    assert unproven == [0, 1, 2, 3, 4]
+    stored = zlib.compress(b"".join(records[:5]), 0, 31)
+    assert pages(stored[:-100] + last) == [0, 1, 2, 3, 5]
+    flipped = bytearray(stored)
+    flipped[len(stored) // 2] ^= 0xFF  # in the third record's payload
+    assert pages(bytes(flipped) + last) == [0, 1, 3, 4, 5]
