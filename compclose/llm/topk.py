@@ -13,9 +13,10 @@ The rotation is fitted on a bounded sample; it affects speed only.
 
 Vectors that are null, empty or hold null or non-finite components take no part,
 nor do rows without an id.  Shorter vectors count as padded with zeros.  A query
-is not compared with rows of its own id.  Ties go to the smaller id, repeated
-rows compete one by one, empty tables give an empty result and other columns are
-ignored.  Scores must stay below 2**53.
+is not compared with rows of its own id.  Rows that repeat a query's id are one
+query with it; if their vectors differ, a candidate has its best score with any of
+them.  Ties go to the smaller id, repeated candidates compete one by one, empty
+tables give an empty result and other columns are ignored.  Scores must stay below 2**53.
 """
 
 from __future__ import annotations
@@ -58,7 +59,10 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 def best_in_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                  rotation: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query, vec_id, score) of every query's k best of ``vectors``, ties to the smaller id."""
+    """(query, vec_id, score) of every query's k best of ``vectors``, ties to the smaller id.
+
+    Queries with the same id find every candidate once, with its best score.
+    """
     lengths = np.linalg.norm(vectors, axis=1)
     order = np.lexsort((ids, -lengths))
     ids, vectors, lengths = ids[order], vectors[order], lengths[order]
@@ -88,6 +92,9 @@ def best_in_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         rank = np.arange(len(query)) - np.searchsorted(query, query)
         floor[query[rank == k - 1]] = found[2][rank == k - 1]
         found = found[:, rank < k]
+    found = found[:, np.lexsort((-found[2], found[1], query_ids[found[0].astype(int)]))]
+    query = query_ids[found[0].astype(int)]
+    found = found[:, np.append(True, (query[1:] != query[:-1]) | (found[1][1:] != found[1][:-1]))[:len(query)]]
     return query_ids[found[0].astype(int)], ids[found[1].astype(int)], found[2].astype(np.int64)
 
 
@@ -108,10 +115,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
                            cell["vec_id"].to_numpy(), _matrix(cell["v"], width), rotation, k)
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), out)))
 
-    def dealt(of: int, seed: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "v", F.lit(seed)), F.lit(of)).cast("int")
-
-    queries = rows.where(is_query).select("*", dealt(groups, 1).alias("g"), F.explode(
+    # All vectors of one query id meet a cell together.
+    group = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups)).cast("int")
+    queries = rows.where(is_query).distinct().select("*", group.alias("g"), F.explode(
         F.sequence(F.lit(0), F.lit(cells - 1))).alias("c"))
     candidates = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("g"),
                              F.pmod(F.xxhash64("vec_id"), F.lit(cells)).cast("int").alias("c"))

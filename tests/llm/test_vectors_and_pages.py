@@ -27,6 +27,21 @@ def test_top_products_equal_brute_force(spark):
     assert topk.top_products(spark.createDataFrame([], schema), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_repeated_query_ids_are_one_query(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(0, 1, (300, 8)))]
+    rows += [rows[0], rows[0], (20, rng.normal(0, 1, 8).tolist()), rows[7]]
+    got = topk.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                            F.col("vec_id") % 20 == 0, k=9)
+    whole = [(i, np.floor(np.array(v) * 64)) for i, v in rows]
+    want = []
+    for q in range(0, 300, 20):
+        own = [v for i, v in whole if i == q]
+        scores = sorted((-max(int(x @ v) for x in own), i) for i, v in whole if i != q)
+        want += [(q, r, i, -s) for r, (s, i) in enumerate(scores[:9], 1)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_archive_round_trip(spark):
     big = "<p>página</p>" * 100
     rows = [(1, "http://a/ b\r\n", big, 0), (2, None, big, 0), (3, "u", None, 0), (4, "u", "", 0), (5, "u", "small", 0),
