@@ -272,8 +272,8 @@ def _classes(keys: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return labels if links.isEmpty() else _relabelled(labels, links)
 
 
-def near_copy_classes(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id."""
+def _members(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, set, size and its class's first (doc_id, set)."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     by_key = Window.partitionBy("key")
@@ -304,14 +304,36 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     label = F.coalesce("label", "set")
     classes = nodes.join(labels, "set", "left").select("set", "doc_id", label.alias("label"))
-    smallest = classes.groupBy("label").agg(F.min("doc_id").alias("_least"))
-    classes = classes.join(smallest, "label").select("set", "_least")
-    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("_least", "doc_id"))
-    return members.join(classes, "set", "left").select(
-        "doc_id", F.col("size").cast("bigint").alias("n_shingles"), own.alias("component_id"))
+    first = classes.groupBy("label").agg(F.min(F.struct("doc_id", "set")).alias("first"))
+    return members.join(classes.join(first, "label").select("set", "first"), "set", "left")
+
+
+def near_copy_classes(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id."""
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce(F.col("first.doc_id"), "doc_id"))
+    return _members(docs).select("doc_id", F.col("size").cast("bigint").alias("n_shingles"), own.alias("component_id"))
+
+
+@F.pandas_udf(T.LongType())
+def _set_of(texts: pd.Series) -> pd.Series:
+    return pd.Series([set_id(shingles(t)) for t in texts], dtype="int64")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest id of every class; rows without an id stay."""
-    copies = near_copy_classes(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """``docs`` with one row of every class, of the smallest id; rows without an id or words stay."""
+    members = written(_members(docs).where("doc_id is not null"), "class-members")
+    copy = F.coalesce((F.col("doc_id") != F.col("first.doc_id")) | (F.col("set") != F.col("first.set")), F.lit(False))
+    repeated = written(members.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("n"))
+                       .where("n > 1").select("_id"), "repeated-ids")
+    copies = members.where(copy).select(F.col("doc_id").alias("_id"))
+    if repeated.isEmpty():
+        return docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
+    # The id does not tell these rows apart; their texts' sets do.
+    single = docs.join(copies.unionByName(repeated), F.col("doc_id") == F.col("_id"), "left_anti")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = docs.join(repeated, F.col("doc_id") == F.col("_id"), "left_semi").withColumn("_set", _set_of(text))
+    kept = members.where(~copy).select(
+        F.col("doc_id").alias("_id"), F.col("set").alias("_kept"), F.col("size").alias("_size")).distinct()
+    rows = rows.join(kept, (F.col("doc_id") == F.col("_id")) & (F.col("_set") == F.col("_kept")))
+    one = rows.where("_size > 0").dropDuplicates(["_id", "_set"])
+    return single.unionByName(one.select(docs.columns)).unionByName(rows.where("_size = 0").select(docs.columns))

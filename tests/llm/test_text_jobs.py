@@ -115,6 +115,14 @@ def test_near_copies_equal_all_pairs_comparison(docs, empty):
     assert set(kept) == set(least.values())
 
 
+def test_one_row_of_every_class_stays_when_ids_repeat(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (1, a + " more"), (2, b), (3, c), (4, c), (4, ""), (4, None), (None, a)]
+    got = jaccard.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 6
+    assert {(r.doc_id, (r.text or "")[:1]) for r in got} == {(1, "a"), (2, "b"), (3, "c"), (4, ""), (None, "a")}
+
+
 def test_partners_always_share_a_key():
     rng = np.random.default_rng(5)
     for n in [*range(4, 40), 100, 500, 3000] * 4:
