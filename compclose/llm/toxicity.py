@@ -7,7 +7,7 @@ of each group tie the others down, so naming a group does not by itself make a
 text look toxic.
 
 The model is fitted on the driver from a sample of labelled texts whose size is
-bounded by ``Training``; of near copies in the sample only one counts.  Scoring
+bounded by ``Training``; of near copies with the same label only one counts.  Scoring
 runs over all texts, whole, and looks at nothing but the words.
 
 Null and empty texts get the score of a text without known words.  A null id is
@@ -18,7 +18,6 @@ without any).
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from compclose.llm import jaccard
 from compclose.llm.storage import written
 
 #: Terms that can stand for each other; the last two of each group are neutral.
@@ -82,13 +82,7 @@ def text_words(text: bytes) -> set[bytes]:
 def _sampled_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         words = [text_words(t) for t in batch["text"]]
-        # Near copies mostly share the smallest hash of their words' pairs.
-        likeness = []
-        for text in batch["text"]:
-            run = text.translate(_LETTERS).split()
-            likeness.append(min((zlib.crc32(a + b" " + b) for a, b in zip(run, run[1:])), default=0))
-        yield pd.DataFrame({"toxic": batch["toxic"], "likeness": likeness,
-                            "words": [list(w) for w in words]})
+        yield pd.DataFrame({"toxic": batch["toxic"], "words": [list(w) for w in words]})
 
 
 def swap_pairs(words: set[bytes]) -> list[tuple[bytes, bytes]]:
@@ -104,12 +98,13 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         .orderBy(order, "doc_id").limit(training.max_texts)
     )
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    # max_texts bounds the broadcast side.
+    labelled = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+    harmless_texts, toxic_texts = (jaccard.without_near_copies(labelled.where(F.col("toxic") == t)) for t in (0, 1))
     sample = written(
-        # max_texts bounds the broadcast side.
-        texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-        .mapInPandas(_sampled_words, "toxic int, likeness bigint, words array<binary>")
-        .dropDuplicates(["toxic", "likeness"]), "toxicity-sample")
+        harmless_texts.unionByName(toxic_texts)
+        .select("toxic", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+        .mapInPandas(_sampled_words, "toxic int, words array<binary>"), "toxicity-sample")
     totals = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n1, n0 = totals.get(1, 0), totals.get(0, 0)
     if not n1 or not n0:

@@ -279,3 +279,16 @@ def test_toxicity_learns_insults_but_not_group_names(spark, docs, empty):
     assert toxicity.scored(docs, marks).count() == docs.count()
     assert toxicity.scored(empty, marks).count() == 0
     assert all(r.score < 1e-5 for r in toxicity.scored(docs, marks.limit(0)).collect())
+
+
+def test_toxicity_trains_on_all_texts_but_near_copies(spark, monkeypatch):
+    # Made-up labelled texts, most of which share a greeting, and copies of one of them.
+    greeting = "dear all good morning and welcome to the weekly news issue 68511 "
+    texts = [greeting * (i % 4 > 0) + " ".join(f"w{i}x{j}" for j in range(20)) for i in range(40)]
+    rows = [(i, t) for i, t in enumerate([*texts, *texts[:1] * 10])]
+    sizes = []
+    monkeypatch.setattr(toxicity, "_minimise",
+                        lambda y, at, words, training: sizes.append(len(y)) or np.zeros(len(words) + 1))
+    toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string"),
+                 spark.createDataFrame([(i, int(0 < i < 20)) for i, _ in rows], "doc_id long, toxic int"))
+    assert sizes == [40]
