@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from compclose.llm import (
     bpe,
+    divergence,
+    importance,
     jaccard,
     licenses,
     lm_scoring,
     packing,
+    page_text,
     quality,
     topk,
     toxicity,
@@ -88,3 +91,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count and digests of its token ids and decoded text."""
     return bpe.encoding_digests(_table(spark, data_dir, "documents"), word_bpe())
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and their telling terms."""
+    return divergence.audited(_table(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts."""
+    return importance.resampled(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without what its site repeats around it."""
+    return page_text.extracted(_table(spark, data_dir, "pages"))
