@@ -20,11 +20,12 @@ and other columns are ignored.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,42 +50,73 @@ class Audit:
     digest_bits: int = 64
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _digests(terms: Iterable[bytes], bits: int) -> np.ndarray:
+    return (np.array([xxhash.xxh64_intdigest(t) for t in terms], np.uint64) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _document_counts(bits: int):
+    """Documents of every term's digest by language."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        docs: dict[str, Counter] = defaultdict(Counter)
+
+        def frames() -> Iterator[pd.DataFrame]:
+            for lang, counts in docs.items():
+                if counts:
+                    yield pd.DataFrame({"lang": lang, "digest": _digests(counts, bits), "docs": list(counts.values())})
+
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"]):
+                docs[lang].update(set(text.translate(_LETTERS).split()))
+            if sum(map(len, docs.values())) >= HELD_TERMS:
+                yield from frames()
+                docs.clear()
+        yield from frames()
+
+    return count
+
+
+def _term_counts(bits: int):
     """Occurrences and documents of every term by language and source."""
-    uses: dict[tuple, Counter] = defaultdict(Counter)
-    docs: dict[tuple, Counter] = defaultdict(Counter)
 
-    def frames() -> Iterator[pd.DataFrame]:
-        for (lang, source), counts in uses.items():
-            if counts:
-                yield pd.DataFrame({
-                    "lang": lang, "source": source, "term": [t.decode("utf-8", "replace") for t in counts],
-                    "n": list(counts.values()), "docs": [docs[lang, source][t] for t in counts]})
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        uses: dict[tuple, Counter] = defaultdict(Counter)
+        docs: dict[tuple, Counter] = defaultdict(Counter)
 
-    for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-            words = text.translate(_LETTERS).split()
-            uses[lang, source].update(words)
-            docs[lang, source].update(set(words))
-        if sum(map(len, uses.values())) >= HELD_TERMS:
-            yield from frames()
-            uses.clear()
-            docs.clear()
-    yield from frames()
+        def frames() -> Iterator[pd.DataFrame]:
+            for (lang, source), counts in uses.items():
+                if counts:
+                    yield pd.DataFrame({
+                        "lang": lang, "source": source, "digest": _digests(counts, bits),
+                        "term": [t.decode("utf-8", "replace") for t in counts],
+                        "n": list(counts.values()), "docs": [docs[lang, source][t] for t in counts]})
 
+        for batch in batches:
+            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+                words = text.translate(_LETTERS).split()
+                uses[lang, source].update(words)
+                docs[lang, source].update(set(words))
+            if sum(map(len, uses.values())) >= HELD_TERMS:
+                yield from frames()
+                uses.clear()
+                docs.clear()
+        yield from frames()
 
-def _digest(bits: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64("term"), 64 - bits).alias("digest")
+    return count
 
 
 def kept_terms(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     """Every kept term with its uses by source; ``digest`` and ``nth`` tell the terms of a language apart."""
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")],
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counted = texts.mapInPandas(_counted, "lang string, source string, term string, n bigint, docs bigint").select(
-        "lang", "source", _digest(audit.digest_bits), "term", "n", "docs")
-    frequent = counted.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(
-        F.col("docs") >= audit.min_docs).select("lang", "digest")
+    frequent = (
+        texts.select("lang", "text").mapInPandas(
+            _document_counts(audit.digest_bits), "lang string, digest bigint, docs bigint")
+        .groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= audit.min_docs)
+        .select("lang", "digest")
+    )
+    counted = texts.mapInPandas(_term_counts(audit.digest_bits),
+                                "lang string, source string, digest bigint, term string, n bigint, docs bigint")
 
     def by_term(rows: DataFrame, *split: str) -> DataFrame:
         keys = ["lang", "digest", *split]
