@@ -211,12 +211,11 @@ def extracted(pages: DataFrame, template: Template = Template()) -> DataFrame:
     sizes = counts.where("tree = 0").select("site", F.col("n").alias("pages"))
     recurring = counts.where((F.col("tree") != 0) & (F.col("n") >= template.min_pages)).join(sizes, "site") \
         .where(F.col("n") >= F.col("pages") * template.min_share).select("site", "tree")
-    # A table of its own tells Spark its size before the pages are moved for it.
-    trees = written(seen.join(recurring, ["site", "tree"]).groupBy("site", "page").agg(
-        F.collect_set("tree").alias("trees")), "page-templates")
+    # Template subtrees by page grow with the pages, so the pages move to them once, at any size.
+    trees = seen.join(recurring, ["site", "tree"]).groupBy("site", "page").agg(F.collect_set("tree").alias("trees"))
 
     return (
-        keyed.join(trees, ["site", "page"], "left").select("page_id", "no_id", "url", "html", "trees")
+        keyed.join(trees.hint("merge"), ["site", "page"], "left").select("page_id", "no_id", "url", "html", "trees")
         .mapInPandas(_main_text, "page_id bigint, no_id boolean, url string, text string, template_blocks bigint")
         .select(F.when(~F.col("no_id"), F.col("page_id")).alias("page_id"), "url", "text",
                 F.char_length("text").cast("bigint").alias("n_chars"), "template_blocks")
