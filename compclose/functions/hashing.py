@@ -29,14 +29,16 @@ def row_fingerprint(cols: list[str]) -> Column:
     return F.sha2(_canonical(cols), 256)
 
 
+def row_digest(cols: list[str]) -> Column:
+    """A row's fingerprint as a number that can be added up."""
+    return F.conv(F.substring(row_fingerprint(cols), 1, 15), 16, 10).cast("decimal(38,0)")
+
+
 def multiset_hash(cols: list[str]) -> Column:
     """Aggregate expression: order-independent fingerprint of all rows.
 
     Returns ``<row count>-<sum of row digests>``.
     """
-    part = F.conv(F.substring(row_fingerprint(cols), 1, 15), 16, 10).cast(
-        "decimal(38,0)"
-    )
     # count is mixed in so that the empty table and a table of zeros differ.
-    total = F.coalesce(F.sum(part), F.lit(0).cast("decimal(38,0)"))
+    total = F.coalesce(F.sum(row_digest(cols)), F.lit(0).cast("decimal(38,0)"))
     return F.concat_ws("-", F.count(F.lit(1)).cast("string"), total.cast("string"))

@@ -33,7 +33,7 @@ def credit_rows(opportunities: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
-def credit_from_raw_splits(raw_splits: DataFrame, opportunities: DataFrame) -> DataFrame:
+def credit_from_raw_splits(raw_splits: DataFrame, opportunities: DataFrame, at_lock: bool = False) -> DataFrame:
     """The rows of ``credit_rows(opportunities, curate_splits(raw_splits, opportunities))``, reading the deals once.
 
     A curated split pairs a raw split with one of the k rows its deal has in a
@@ -42,14 +42,19 @@ def credit_from_raw_splits(raw_splits: DataFrame, opportunities: DataFrame) -> D
     hash-partitioned by deal id once: the count of k per deal and period and
     the join with the splits both run on that partitioning, and the k copies
     are generated in place (k is 1 unless a deal row is repeated).
+
+    ``at_lock``: splits ingested after a deal row's ``lock_ts`` do not count.
     """
     deals = opportunities.select(
-        "comp_period_id", "oppty_id", "amount", "close_date", "account_id", "currency"
+        "comp_period_id", "oppty_id", "amount", "close_date", "account_id", "currency",
+        *(["lock_ts"] if at_lock else []),
     ).repartition("oppty_id")
     k = F.count(F.lit(1)).over(Window.partitionBy("oppty_id", "comp_period_id"))
     s = raw_splits.select("oppty_id", "rep_id", "split_type",
-                          pct4("split_pct").alias("split_pct"))
+                          pct4("split_pct").alias("split_pct"), F.col("ingest_ts").alias("_split_ts"))
     pairs = s.join(deals.withColumn("_k", k), "oppty_id", "inner")
+    if at_lock:
+        pairs = pairs.where(F.col("_split_ts") <= F.col("lock_ts"))
     return pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_k")))).select(
         "comp_period_id", "oppty_id", "rep_id", "split_type", "split_pct",
         "amount", "close_date", "account_id", "currency",

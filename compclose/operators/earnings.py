@@ -316,14 +316,18 @@ def check_earned_vs_paid(earnings: DataFrame, raw_employees: DataFrame, payouts:
     )
 
 
-def reported_by_rep(reported_earnings: DataFrame, periods: DataFrame) -> DataFrame:
-    """Reported earnings per locked period and rep; of amounts reported anew only the latest counts."""
-    locked = dimension(periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id"))
-    latest = pick_first(
+def latest_reported(reported_earnings: DataFrame) -> DataFrame:
+    """Reported earnings per period, rep, plan and component; of amounts reported anew only the latest counts."""
+    return pick_first(
         reported_earnings, ["comp_period_id", "rep_id", "plan_id", "component"],
         [F.col("reported_ts").isNull(), newest_first("reported_ts"), *largest_first_nulls_last("earned")],
         ["earned"])
-    return latest.join(locked, "comp_period_id").groupBy("comp_period_id", "rep_id").agg(
+
+
+def reported_by_rep(reported_earnings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Reported earnings per locked period and rep."""
+    locked = dimension(periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id"))
+    return latest_reported(reported_earnings).join(locked, "comp_period_id").groupBy("comp_period_id", "rep_id").agg(
         F.coalesce(F.sum(cents("earned")), F.lit(0)).cast(MONEY2).alias("reported"))
 
 
