@@ -7,7 +7,8 @@ candidates are rotated by singular vectors, which puts most of a product into
 the first coordinates.  A candidate is dropped when the partial sum over those,
 plus the product of the lengths of the remaining parts (Cauchy-Schwarz), cannot
 reach the query's k-th best score so far; a query is done with a cell when the
-product of the whole lengths cannot.  What is left is scored in integers.
+product of the whole lengths cannot.  What is left of a block of candidates is scored
+by one exact product of whole numbers.
 
 The rotation is fitted on a bounded sample; it affects speed only.
 
@@ -80,13 +81,18 @@ def best_in_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         part = slice(at, at + _STEP)
         bound = q_turned[live, :head] @ turned[part, :head].T
         bound += q_rest[live, None] * rest[None, part]
-        i, j = np.nonzero(bound + slack[live, None] >= floor[live, None])
-        i, j = live[i], j + at
-        other = query_ids[i] != ids[j]
-        i, j = i[other], j[other]
-        score = np.concatenate([np.einsum("ij,ij->i", queries[i[a:a + 200_000]], vectors[j[a:a + 200_000]])
-                                for a in range(0, max(len(i), 1), 200_000)])
-        found = np.concatenate([found, [i, j, score]], axis=1)
+        near = (bound + slack[live, None] >= floor[live, None]) & (query_ids[live, None] != ids[None, part])
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        if not len(rows):
+            continue
+        # One exact product of all that is left; the k-th score of a block bounds the k-th of all.
+        live, near = live[rows], near[np.ix_(rows, columns)]
+        score = np.where(near, queries[live] @ vectors[at + columns].T, -np.inf)
+        if len(columns) >= k:
+            floor[live] = np.maximum(floor[live], np.partition(score, -k, axis=1)[:, -k])
+        i, j = np.nonzero(near & (score >= floor[live, None]))
+        found = np.concatenate([found, [live[i], at + columns[j], score[i, j]]], axis=1)
+        found = found[:, found[2] >= floor[found[0].astype(int)]]
         found = found[:, np.lexsort((ids[found[1].astype(int)], -found[2], found[0]))]
         query = found[0].astype(int)
         rank = np.arange(len(query)) - np.searchsorted(query, query)
