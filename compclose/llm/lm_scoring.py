@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from compclose.llm.storage import written
 
 #: Bytes of text in a chunk, unless one text has more.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 22
 #: Words of the corpus per slice of the hash range, and the fewest slices.
 SLICE_WORDS, MIN_SLICES = 1 << 21, 512
 #: Target ids up to this number go to every task, so that no text moves for them.
@@ -164,7 +164,7 @@ def scored(docs: DataFrame, target_ids: DataFrame, weights: Weights = Weights())
     if ids.count() <= SHARED_IDS:
         ids = F.broadcast(ids)
     doc_id = F.col("doc_id").cast("bigint")
-    texts = docs.join(ids, F.col("doc_id") == F.col("_target"), "left").select(
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_target"), "left").select(
         F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNull().alias("no_id"),
         F.col("_target").isNotNull().alias("target"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     chunks = written(texts.mapInPandas(_chunked, _CHUNKS), "text-chunks")
