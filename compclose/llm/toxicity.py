@@ -23,10 +23,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from compclose.llm import jaccard
 from compclose.llm.storage import written
 
 #: Terms that can stand for each other; the last two of each group are neutral.
@@ -79,10 +79,39 @@ def text_words(text: bytes) -> set[bytes]:
     return words | {w[:4] + b"*" for w in words - _TERMS if len(w) > 4}
 
 
+#: Least hashes of a text's word runs, and how many of them two texts share, group by group, to count as copies.
+_HASHES, _GROUP, _RUN = 12, 3, 5
+_FACTORS = np.random.default_rng(5).integers(1, 2 ** 63, _HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def copy_marks(text: bytes) -> list[int]:
+    """Marks of which near copies share at least one and other texts none.
+
+    A mark joins the least hashes of the text's five-word runs under three hash
+    functions.  Of texts with four fifths of their runs in common, nineteen in twenty
+    share one of the four marks; of texts with a fifth in common, one in thirty.
+    """
+    words = text.translate(_LETTERS).split()
+    runs = {b" ".join(words[i:i + _RUN]) for i in range(max(1, len(words) - _RUN + 1))}
+    hashes = np.array([xxhash.xxh64_intdigest(r) for r in runs], np.uint64)
+    least = [(hashes * f).min() for f in _FACTORS]
+    return [xxhash.xxh64_intdigest(np.array([i, *least[i:i + _GROUP]], np.uint64).tobytes()) >> 1
+            for i in range(0, _HASHES, _GROUP)]
+
+
 def _sampled_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        words = [text_words(t) for t in batch["text"]]
-        yield pd.DataFrame({"toxic": batch["toxic"], "words": [list(w) for w in words]})
+        yield pd.DataFrame({
+            "toxic": batch["toxic"], "id": [xxhash.xxh64_intdigest(t) >> 1 for t in batch["text"]],
+            "words": [list(text_words(t)) for t in batch["text"]], "marks": [copy_marks(t) for t in batch["text"]]})
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """``sample`` without texts that share a mark with a text of smaller id and the same label."""
+    marks = sample.select("toxic", "id", F.explode("marks").alias("mark"))
+    first = marks.groupBy("toxic", "mark").agg(F.min("id").alias("first"))
+    copies = marks.join(first, ["toxic", "mark"]).where("id != first").select("toxic", "id").distinct()
+    return sample.dropDuplicates(["toxic", "id"]).join(copies, ["toxic", "id"], "left_anti")
 
 
 def swap_pairs(words: set[bytes]) -> list[tuple[bytes, bytes]]:
@@ -99,12 +128,11 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         .orderBy(order, "doc_id").limit(training.max_texts)
     )
     # max_texts bounds the broadcast side.
-    labelled = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
-    harmless_texts, toxic_texts = (jaccard.without_near_copies(labelled.where(F.col("toxic") == t)) for t in (0, 1))
-    sample = written(
-        harmless_texts.unionByName(toxic_texts)
-        .select("toxic", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-        .mapInPandas(_sampled_words, "toxic int, words array<binary>"), "toxicity-sample")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "toxic", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    marked = written(labelled.mapInPandas(
+        _sampled_words, "toxic int, id bigint, words array<binary>, marks array<bigint>"), "labelled-words")
+    sample = written(_without_copies(marked).select("toxic", "words"), "toxicity-sample")
     totals = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n1, n0 = totals.get(1, 0), totals.get(0, 0)
     if not n1 or not n0:
