@@ -256,17 +256,23 @@ def _classes(keys: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     if not links.isEmpty():
         labels = _relabelled(labels, links)
 
-    by_key = Window.partitionBy("key")
-    rows = written(
-        keys.select("key", "set").join(labels, "set")
-        .withColumn("mixed", F.min("label").over(by_key) != F.max("label").over(by_key))
-        .where("mixed").drop("mixed"), "open-keys")
+    # Where classes share a key, all but the largest there are held against the others.
+    # Members of one class never meet, so a large group costs one look per outsider.
+    labelled = keys.select("key", "set").join(labels, "set")
+    largest = (
+        labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("key").agg(F.max(F.struct("n", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("classes"))
+        .where("classes > 1").select("key", "largest")
+    )
+    rows = written(labelled.join(largest, "key").select(
+        "key", "set", "label", (F.col("label") != F.col("largest")).alias("small")), "open-keys")
     rows = rows.join(sets.select("set", "bits"), "set").join(nodes.select("set", "size"), "set")
-    one = rows.select("key", F.col("set").alias("x"), F.col("label").alias("a"), F.col("size").alias("m"),
-                      F.col("bits").alias("p"))
+    one = rows.where("small").select("key", F.col("set").alias("x"), F.col("label").alias("a"),
+                                     F.col("size").alias("m"), F.col("bits").alias("p"))
     two = rows.select("key", F.col("set").alias("y"), F.col("label").alias("b"), F.col("size").alias("n"),
-                      F.col("bits").alias("q"))
-    close = (F.col("a") < F.col("b")) & (100 * F.least("m", "n") >= 80 * F.greatest("m", "n")) \
+                      F.col("bits").alias("q"), F.col("small").alias("both_small"))
+    apart = (F.col("a") != F.col("b")) & (~F.col("both_small") | (F.col("a") < F.col("b")))
+    close = apart & (100 * F.least("m", "n") >= 80 * F.greatest("m", "n")) \
         & (9 * _differing_bits() <= F.col("m") + F.col("n"))
     links = _linked(one.join(two, (one["key"] == two["key"]) & close).select("x", "y", "a", "b").distinct(), sets)
     return labels if links.isEmpty() else _relabelled(labels, links)
@@ -321,6 +327,11 @@ def _set_of(texts: pd.Series) -> pd.Series:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every class, of the smallest id; rows without an id or words stay."""
+    # Packed up, the other columns cannot clash with those added here.
+    return _one_of_each_class(docs.select("doc_id", "text", F.struct("*").alias("row"))).select("row.*")
+
+
+def _one_of_each_class(docs: DataFrame) -> DataFrame:
     members = written(_members(docs).where("doc_id is not null"), "class-members")
     copy = F.coalesce((F.col("doc_id") != F.col("first.doc_id")) | (F.col("set") != F.col("first.set")), F.lit(False))
     repeated = written(members.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("n"))
