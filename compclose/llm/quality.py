@@ -2,10 +2,10 @@
 
 Every document gets plain text measures.  Fixed base rules reject documents
 that are too short or mostly repetition.  Each further measure has cutoffs from
-lenient to strict, and one ladder tightens them measure by measure.  Symbols and
-long words come first: ordinary prose has few, while good texts repeat lines and
-phrases too, and the first failure ends the ladder.  The labelled good
-documents of a stratum decide how far down the ladder its cutoffs may go.  A rung
+lenient to strict, and one ladder tightens them measure by measure.  Three tenths of the
+labels arrange the ladder: measures that catch bad documents and spare good ones come
+first, since the first failure ends it.  The other labels, held out until then, decide how
+far down the ladder the cutoffs of a stratum may go.  A rung
 is allowed when an exact binomial test rules out, at the chosen confidence, that
 its cutoffs together reject more than the tolerated share of good documents.  The
 tests go down in fixed order and end with the first failure, so they need no
@@ -26,7 +26,7 @@ tables give empty results, and other columns pass through ``accepted``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import or_
 
@@ -136,20 +136,38 @@ def rungs(risk: Risk) -> list[dict[str, float]]:
     return out[1:]
 
 
+def _arranges() -> Column:
+    """Labelled documents that arrange the ladder and take no part in its tests."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 < 3, F.lit(False))
+
+
+def arranged(labelled: DataFrame, risk: Risk) -> Risk:
+    """``risk`` with its measures in the order in which they cost the fewest good documents per bad one caught.
+
+    ``labelled``: ``_m`` and ``good`` of the documents that arrange the ladder.
+    """
+    over = {m: shares()[m] > cuts[-1] for m, cuts in risk.ladders.items() if cuts}
+    counts = labelled.agg(*[F.count_if(over[m] & (F.col("good") == good)).alias(f"{m} {good}")
+                            for m in over for good in (True, False)]).first()
+    order = sorted(over, key=lambda m: (counts[f"{m} True"] / (counts[f"{m} False"] + 1), -counts[f"{m} False"]))
+    return replace(risk, ladders={m: risk.ladders[m] for m in order})
+
+
 def thresholds(measured: DataFrame, labels: DataFrame, risk: Risk) -> DataFrame:
     """Cutoffs per stratum with enough labels, and of the pool of all others (stratum null).
 
     ``measured``: doc_id, stratum and ``_m``; ``labels``: doc_id, quality (1 is
     good).  Cutoffs are null where none keeps the guarantee.
     """
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    ladder = rungs(risk)
+    marks = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    labelled = measured.where(~base_failed()).join(marks, "doc_id")
+    ladder = rungs(arranged(labelled.where(_arranges()), risk))
     over = F.array(*[
         F.struct(F.lit(i).alias("rung"), reduce(or_, [shares()[m] > cut for m, cut in cuts.items()]).alias("over"))
         for i, cuts in enumerate(ladder)
     ])
     counts = written(
-        measured.where(~base_failed()).join(good, "doc_id").select("stratum", F.inline(over))
+        labelled.where(F.col("good") & ~_arranges()).select("stratum", F.inline(over))
         .groupBy("stratum", "rung")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("over").cast("long")).alias("k")), "quality-counts")
     # From the largest stratum on, as long as it could pass beside those before it and the pool.

@@ -1,14 +1,17 @@
 """Text operators against brute force on small rows, odd ones included."""
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from compclose.llm import bpe, jaccard, licenses, lm_scoring, packing, quality, toxicity, unigram
@@ -123,6 +126,14 @@ def test_one_row_of_every_class_stays_when_ids_repeat(spark):
     assert {(r.doc_id, (r.text or "")[:1]) for r in got} == {(1, "a"), (2, "b"), (3, "c"), (4, ""), (None, "a")}
 
 
+def test_other_columns_can_have_any_name(spark):
+    rows = [(1, "a b c d e f g", 5), (2, "a b c d e f g", 6), (3, "other words", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int")
+    assert sorted(map(tuple, jaccard.without_near_copies(docs).collect())) == [rows[0], rows[2]]
+    marked = docs.withColumnRenamed("_id", "_target")
+    assert lm_scoring.scored(marked, marked.select("doc_id")).count() == 3
+
+
 def test_partners_always_share_a_key():
     rng = np.random.default_rng(5)
     for n in [*range(4, 40), 100, 500, 3000] * 4:
@@ -165,6 +176,24 @@ def test_cutoffs_keep_good_and_drop_bad_documents(spark):
     assert kept == set(range(3000))
 
 
+def test_binomial_bound_is_exact(spark):
+    cases = [(k, n) for n in (1, 7, 250) for k in (0, 1, 5, 40) if k <= n]
+    got = spark.createDataFrame(cases, "k long, n long").select(
+        "k", "n", quality.log_binomial_cdf(F.col("k"), F.col("n"), 0.02).alias("p")).collect()
+    for k, n, p in got:
+        exact = sum(math.comb(n, i) * Fraction(1, 50) ** i * Fraction(49, 50) ** (n - i) for i in range(k + 1))
+        assert math.exp(p) == pytest.approx(float(exact), rel=1e-9)
+
+
+def test_the_ladder_is_arranged_without_the_labels_that_test_it(spark):
+    # Made-up labels: the measure that catches only good documents comes last, whatever its first place.
+    m = "struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,n_lines:long>"
+    rows = [((100, 500, 0, 9, 0, 10), True)] * 20 + [((100, 500, 400, 0, 0, 10), False)] * 20
+    risk = quality.Risk(ladders={"dup_line_share": (0.5,), "symbol_share": (0.5,)})
+    assert list(quality.arranged(spark.createDataFrame(rows, f"_m {m}, good boolean"), risk).ladders) == [
+        "symbol_share", "dup_line_share"]
+
+
 def test_small_strata_get_cutoffs_too(spark):
     # Made-up texts: 240 labelled good ones are enough for a language, 100 in each of three languages for their pool.
     sizes = {"en": 2000, "de": 240, "a": 100, "b": 100, "c": 100, "none": 0}
