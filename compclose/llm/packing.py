@@ -50,6 +50,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int =
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield made.astype({"doc_id": "Int64"})
+        encoder.forget_words()
 
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),

@@ -79,6 +79,10 @@ class WordEncoder:
                 known[word] = ids
         return b"".join(map(own.__getitem__, words))
 
+    def forget_words(self) -> None:
+        """Free the words' ids, since a Python worker may go on to other work; stems stay."""
+        self.words.clear()
+
     def pieces(self) -> list[bytes]:
         """The text of every id, by id."""
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
