@@ -556,7 +556,8 @@ def propose_true_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(found, f"{out}/proposals")
     written = spark.read.schema(found.schema).parquet(f"{out}/proposals")
     values = {
-        "adjustment_id": F.xxhash64("rep_id", "landing_period_id", "true_up"),
+        # What was adjusted before is part of the id: a second true-up of the same amount is another one.
+        "adjustment_id": F.xxhash64(*found.columns),
         "comp_period_id": F.col("landing_period_id"), "rep_id": F.col("rep_id"), "reason_code": F.lit("TRUE_UP"),
         "amount": F.col("true_up"), "approved": F.lit(False), "created_ts": F.localtimestamp(),
     }
@@ -646,15 +647,28 @@ def detect_lock_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _freeze(t: Tables, names, folder: str) -> dict[str, DataFrame]:
-    """Write each table's rows under the first lock that includes them and read them back."""
-    from compclose.operators import audit
-    from compclose.sources.sinks import write_parquet
+    """Add the snapshots of newly locked periods to ``folder`` and read all of them back.
 
+    Each row is written under the first lock that includes it.  Periods that the folder
+    holds stay as they are; if it holds all locked periods, nothing may be written again.
+    """
+    from compclose.operators import audit
+    from compclose.sources.sinks import BatchTable, OutputExistsError
+
+    log = BatchTable(t.spark, f"{folder}/locks")
+    locks = t.comp_periods.where(F.col("lock_ts").isNotNull()).select("comp_period_id")
+    held = log.read()
+    new = [r[0] for r in (locks if held is None else locks.join(held, "comp_period_id", "left_anti")).collect()]
+    if held is not None and not new:
+        raise OutputExistsError(f"{folder} holds a snapshot of every locked period")
+    batch = "-".join((min(new), max(new))) if new else "none"
     frozen = {}
     for name in names:
-        rows = audit.first_snapshot(getattr(t, name), t.comp_periods).where(F.col("snapshot_period").isNotNull())
-        write_parquet(rows.hint("rebalance", "snapshot_period"), f"{folder}/{name}", ["snapshot_period"])
-        frozen[name] = t.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        rows = audit.first_snapshot(getattr(t, name), t.comp_periods).where(F.col("snapshot_period").isin(new))
+        table = BatchTable(t.spark, f"{folder}/{name}", rows.schema)
+        table.write(rows.hint("rebalance", "snapshot_period"), batch, ["snapshot_period"])
+        frozen[name] = table.read().drop("batch")
+    log.write(t.spark.createDataFrame([(p,) for p in new], "comp_period_id string"), batch)
     return frozen
 
 
@@ -665,14 +679,14 @@ def recon_locked_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str
     inputs are frozen first.  The totals are kept, a partition per period.
     """
     from compclose.operators import locked
-    from compclose.sources.sinks import new_output_dir, write_parquet
+    from compclose.sources.sinks import BatchTable, new_output_dir, write_parquet
 
     t = Tables(spark, data_dir)
+    names = ("raw_opportunities", "raw_splits")
     if snapshot_dir is None:
         snapshot_dir = new_output_dir(spark, "snapshots")
-        _freeze(t, ("raw_opportunities", "raw_splits"), snapshot_dir)
-    deals, splits = (spark.read.schema(getattr(t, n).schema).parquet(f"{snapshot_dir}/{n}")
-                     for n in ("raw_opportunities", "raw_splits"))
+        _freeze(t, names, snapshot_dir)
+    deals, splits = (BatchTable(spark, f"{snapshot_dir}/{n}", getattr(t, n).schema).read() for n in names)
     totals = locked.recon_at_lock(deals, splits, t.comp_periods)
     out = new_output_dir(spark, "locked_control_totals")
     write_parquet(totals.hint("rebalance", "comp_period_id"), out, ["comp_period_id"])
@@ -692,8 +706,8 @@ def snapshot_inputs(spark: SparkSession, data_dir: str, snapshot_dir: str | None
 
     Each raw row is written once, under the first lock that includes it; the
     snapshot of a locked period is every partition whose lock is at or before
-    its own.  ``snapshot_dir`` (by default a new folder) must not hold one yet:
-    a snapshot is never overwritten.
+    its own.  ``snapshot_dir`` (by default a new folder) keeps the snapshots of all
+    calls that name it: newly locked periods are added, and none is ever overwritten.
     """
     from compclose.operators import audit
     from compclose.sources.schemas import RAW_TABLES
@@ -793,15 +807,15 @@ def stage_raw_extracts(spark: SparkSession, data_dir: str, load_ts=None) -> Data
     return staging.staged_counts(staged)
 
 
-def curate_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild reps, opportunities and splits in a new run folder; rows per fact and period."""
-    from compclose.plans.facts import fact_counts, write_curated_facts
+def curate_period_facts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Rebuild reps, opportunities and splits as the current version in ``store``; rows per fact and period."""
+    from compclose.plans.facts import current_curated_facts, fact_counts, publish_curated_facts
     from compclose.sources.sinks import new_output_dir
 
     t = Tables(spark, data_dir)
-    facts = write_curated_facts(t.raw_opportunities, t.raw_splits, t.raw_employees,
-                                t.comp_periods, new_output_dir(spark, "curated"))
-    return fact_counts(facts)
+    store = store or new_output_dir(spark, "curated")
+    publish_curated_facts(t.raw_opportunities, t.raw_splits, t.raw_employees, t.comp_periods, store)
+    return fact_counts(current_curated_facts(spark, store))
 
 
 def refresh_curated_tables(spark: SparkSession, data_dir: str, store: str | None = None,
@@ -914,8 +928,8 @@ def exception_log(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def go_no_go(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per period: go only when blocking checks pass and no material issue is open."""
-    from compclose.operators import decisions
+    """Per period: go only when blocking checks pass, no material issue is open and Finance knows the rest."""
+    from compclose.operators import decisions, register
 
     t = Tables(spark, data_dir)
     _, s, _ = _curated(t)
@@ -925,15 +939,20 @@ def go_no_go(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.go_no_go(
         t.comp_periods, checks.check_split_totals(s),
         checks.check_inactive_reps(s, t.raw_employees, t.comp_periods), dup_rows,
+        register.open_issues(t.issue_log, t.payouts, t.rep_assignments, t.comp_plans, t.comp_periods),
     )
 
 
 def signoff_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per period: whether sign-off is complete (stages present, variances explained, accrual approved)."""
-    from compclose.operators import decisions
+    from compclose.operators import decisions, register
 
     t = Tables(spark, data_dir)
-    return decisions.signoff_status(recon_spine(spark, data_dir), t.comp_periods)
+    variances = recon_drilldown(spark, data_dir).select(
+        "comp_period_id", F.lit("Credited").alias("stage"), F.col("oppty_id").alias("entity_id"), "variance")
+    return decisions.signoff_status(
+        recon_spine(spark, data_dir), t.comp_periods, variances, register.latest_explanations(t.variance_explanations),
+        register.missing_accruals(t.comp_periods, t.variance_explanations))
 
 
 def classify_variances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,70 +106,55 @@ def classify_variances(spine: DataFrame, payouts: DataFrame,
     )
 
 
-def signoff_status(spine: DataFrame, periods: DataFrame,
-                   explanations: DataFrame | None = None,
-                   signoffs: DataFrame | None = None) -> DataFrame:
-    """Per period: stages present, unexplained variances, accrual sign-off and completeness."""
-    s = spine.groupBy("comp_period_id").agg(
-        F.count(F.when(F.col("row_count") > 0, F.lit(1))).alias("stages_present"),
-        F.count(F.when(F.col("variance_to_prev").isNotNull() & (F.col("variance_to_prev") != 0),
-                       F.lit(1))).alias("_nonzero"),
-    )
-    if explanations is not None:
-        explained = spine.join(explanations.select("comp_period_id", "stage").distinct(),
-                               ["comp_period_id", "stage"], "left_anti")
-        s = s.drop("_nonzero").join(
-            explained.groupBy("comp_period_id").agg(
-                F.count(F.when(F.col("variance_to_prev") != 0, F.lit(1))).alias("_nonzero")),
-            "comp_period_id", "left",
-        )
-    if signoffs is not None:
-        so = signoffs.groupBy("comp_period_id").agg(F.lit(True).alias("accrual_approved"))
-    else:
-        so = periods.select("comp_period_id").withColumn(
-            "accrual_approved", F.lit(False)).where(F.lit(False))
-    out = dimension(periods.select("comp_period_id", "lock_ts")).join(
-        s, "comp_period_id", "left").join(so, "comp_period_id", "left")
-    stages = F.coalesce(F.col("stages_present"), F.lit(0)).cast("bigint")
-    unexplained = F.coalesce(F.col("_nonzero"), F.lit(0)).cast("bigint")
-    approved = F.coalesce(F.col("accrual_approved"), F.lit(False))
+def signoff_status(spine: DataFrame, periods: DataFrame, variances: DataFrame, explanations: DataFrame,
+                   missing_accruals: DataFrame) -> DataFrame:
+    """Per period: spine stages present, unexplained variances, accrual approval and completeness.
+
+    ``variances``: comp_period_id, stage, entity_id and variance; ``explanations``: the
+    newest one of each.  A variance is explained once its newest explanation names a
+    reason other than 'UNEXPLAINED'.
+    """
+    stages = spine.groupBy("comp_period_id").agg(F.count_if(F.col("row_count") > 0).alias("_stages"))
+    explained = explanations.where((F.col("reason_code") != "") & (F.col("reason_code") != "UNEXPLAINED"))
+    open_ = variances.where(F.col("variance").isNull() | (F.col("variance") != 0)).join(
+        explained, ["comp_period_id", "stage", "entity_id"], "left_anti").groupBy("comp_period_id").agg(
+        F.count(F.lit(1)).alias("_open"))
+    missing = missing_accruals.select("comp_period_id", F.lit(True).alias("_missing"))
+    out = dimension(periods.select("comp_period_id", "lock_ts"))
+    for part in (stages, open_, missing):
+        out = out.join(part, "comp_period_id", "left")
+    present, unexplained = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("_stages", "_open"))
+    approved = F.col("_missing").isNull()
     return out.select(
-        "comp_period_id", stages.alias("stages_present"), unexplained.alias("unexplained_variances"),
+        "comp_period_id", present.alias("stages_present"), unexplained.alias("unexplained_variances"),
         approved.alias("accrual_approved"), F.col("lock_ts").isNotNull().alias("is_locked"),
-        ((stages == 3) & (unexplained == 0) & approved).alias("signoff_complete"),
+        ((present == 3) & (unexplained == 0) & approved).alias("signoff_complete"),
     )
 
 
 def go_no_go(periods: DataFrame, split_failures: DataFrame, inactive_failures: DataFrame,
-             duplicate_invoice_rows: DataFrame, issues: DataFrame | None = None) -> DataFrame:
+             duplicate_invoice_rows: DataFrame, issues: DataFrame) -> DataFrame:
     """Per period: GO only when no blocking check fails and no material issue is open.
 
     ``duplicate_invoice_rows`` are raw invoice rows of repeated keys; a key is
-    counted in each period holding one of its copies.  ``issues``
-    (comp_period_id, material, resolved, acknowledged) adds open issues: a
-    material unresolved issue blocks, an immaterial one blocks until Finance
-    acknowledged it.
+    counted in each period holding one of its copies, the missing key like any
+    other.  ``issues`` (comp_period_id, blocker) are the open ones that block:
+    'material_issue', or 'unacknowledged_issue' until Finance acknowledged it.
     """
     split_n = split_failures.groupBy("comp_period_id").agg(F.count(F.lit(1)).alias("_split"))
     inactive_n = inactive_failures.groupBy("comp_period_id").agg(F.count(F.lit(1)).alias("_inactive"))
     dup = assign_period(duplicate_invoice_rows.select("invoice_line_id", "invoice_date"),
                         "invoice_date", periods)
-    dup_n = dup.groupBy("comp_period_id").agg(F.countDistinct("invoice_line_id").alias("_dup"))
+    dup_n = dup.groupBy("comp_period_id").agg(F.count_distinct(F.struct("invoice_line_id")).alias("_dup"))
     out = (
         dimension(periods.select("comp_period_id"))
         .join(split_n, "comp_period_id", "left")
         .join(inactive_n, "comp_period_id", "left")
         .join(dup_n, "comp_period_id", "left")
     )
-    if issues is not None:
-        iss = issues.groupBy("comp_period_id").agg(
-            F.count(F.when(F.col("material") & ~F.coalesce("resolved", F.lit(False)), 1)).alias("_mat"),
-            F.count(F.when(~F.col("material") & ~F.coalesce("resolved", F.lit(False))
-                           & ~F.coalesce("acknowledged", F.lit(False)), 1)).alias("_unack"),
-        )
-        out = out.join(iss, "comp_period_id", "left")
-    else:
-        out = out.withColumn("_mat", F.lit(0)).withColumn("_unack", F.lit(0))
+    kinds = {"_mat": "material_issue", "_unack": "unacknowledged_issue"}
+    out = out.join(issues.groupBy("comp_period_id").agg(
+        *[F.count_if(F.col("blocker") == kind).alias(c) for c, kind in kinds.items()]), "comp_period_id", "left")
     c = {k: F.coalesce(F.col(k), F.lit(0)).cast("bigint") for k in
          ["_split", "_inactive", "_dup", "_mat", "_unack"]}
     blocking = c["_split"] + c["_inactive"] + c["_dup"]
