@@ -22,10 +22,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from compclose.llm.storage import written
 
 #: Terms that a task counts before it hands them on.
 HELD_TERMS = 1 << 19
+#: Bits of the map that spares most rare terms the shuffle.
+MAP_BITS = 1 << 26
 #: Shares are counted in billionths.
 WHOLE = 1_000_000_000
 #: Cells of the tables in which sources are compared.
@@ -54,6 +58,18 @@ def _digests(terms: Iterable[bytes], bits: int) -> np.ndarray:
     return (np.array([xxhash.xxh64_intdigest(t) for t in terms], np.uint64) >> np.uint64(64 - bits)).view(np.int64)
 
 
+def _digest_map(digests: DataFrame) -> np.ndarray:
+    """A bit map of fixed size (8 MB) with the low bits of every digest set."""
+    slot = F.col("digest").bitwiseAND(MAP_BITS - 1) + 1
+    parts = digests.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    out = np.zeros(MAP_BITS // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        own = np.frombuffer(row["bits"], np.uint8)
+        out[(row["part"] - 1) * len(own):row["part"] * len(own)] = own
+    return out
+
+
 def _document_counts(bits: int):
     """Documents of every term's digest by language."""
 
@@ -76,8 +92,8 @@ def _document_counts(bits: int):
     return count
 
 
-def _term_counts(bits: int):
-    """Occurrences and documents of every term by language and source."""
+def _term_counts(bits: int, frequent: Broadcast):
+    """Occurrences and documents by language and source of terms whose digest is in the map ``frequent``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         uses: dict[tuple, Counter] = defaultdict(Counter)
@@ -85,11 +101,15 @@ def _term_counts(bits: int):
 
         def frames() -> Iterator[pd.DataFrame]:
             for (lang, source), counts in uses.items():
-                if counts:
+                digests = _digests(counts, bits)
+                slots = digests & (MAP_BITS - 1)
+                kept = (frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+                terms = list(compress(counts, kept))
+                if terms:
                     yield pd.DataFrame({
-                        "lang": lang, "source": source, "digest": _digests(counts, bits),
-                        "term": [t.decode("utf-8", "replace") for t in counts],
-                        "n": list(counts.values()), "docs": [docs[lang, source][t] for t in counts]})
+                        "lang": lang, "source": source, "digest": digests[kept],
+                        "term": [t.decode("utf-8", "replace") for t in terms],
+                        "n": [counts[t] for t in terms], "docs": [docs[lang, source][t] for t in terms]})
 
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
@@ -109,13 +129,14 @@ def kept_terms(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     """Every kept term with its uses by source; ``digest`` and ``nth`` tell the terms of a language apart."""
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")],
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    frequent = (
+    frequent = written(
         texts.select("lang", "text").mapInPandas(
             _document_counts(audit.digest_bits), "lang string, digest bigint, docs bigint")
         .groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= audit.min_docs)
-        .select("lang", "digest")
-    )
-    counted = texts.mapInPandas(_term_counts(audit.digest_bits),
+        .select("lang", "digest"), "frequent-digests")
+    # The map lets a few others pass, which the join removes.
+    shared_map = docs.sparkSession.sparkContext.broadcast(_digest_map(frequent))
+    counted = texts.mapInPandas(_term_counts(audit.digest_bits, shared_map),
                                 "lang string, source string, digest bigint, term string, n bigint, docs bigint")
 
     def by_term(rows: DataFrame, *split: str) -> DataFrame:
