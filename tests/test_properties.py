@@ -235,7 +235,7 @@ def test_streams_read_folders_and_restart_over_a_killed_batch(spark, root, tmp_p
     periods = Tables(spark, single).comp_periods
     runs = {
         "first": lambda d, o: (streams.stream_invoice_first_seen(spark, d, f"{o}/s", f"{o}/c"),
-                               streams.read_first_seen(spark, f"{o}/s").select("invoice_line_id"))[1],
+                               streams.read_first_seen(spark, f"{o}/s"))[1],
         "deals": lambda d, o: (streams.stream_opportunity_upserts(spark, d, f"{o}/s", f"{o}/c"),
                                streams.read_upserted_fact(spark, f"{o}/s", periods))[1],
         "hours": lambda d, o: (streams.stream_usage_hourly_totals(spark, d, f"{o}/s", f"{o}/c"),
