@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from compclose import analysis, jobs
 from compclose.operators import credit, curation, earnings, matching
 from compclose.plans.replay import RunStore
+from compclose.sources.sinks import BatchTable
 from compclose.sources.tables import Tables
-from compclose.streaming import silence
+from compclose.streaming import silence, streams
 
 SPLIT_TYPES = {"new_business": "Revenue", "overlay": "Overlay"}
 
@@ -349,3 +350,20 @@ def test_silences_do_not_depend_on_the_order_of_files(spark, tmp_path):
         silence.stream_silent_customers(spark, str(tmp_path), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
         found = silence.read_silences(spark, str(tmp_path / "sink")).collect()
         assert set(map(tuple, found)) == _silences(rows) and len(found) == len(set(found))
+
+
+def _usage_in_files(spark, folder, files: int) -> None:
+    """One event per file, each an hour after the last and the odd ones late."""
+    schema = "usage_event_id string, customer_external_id string, usage_date date, usage_amount double, ingest_ts timestamp_ntz"
+    day = dt.date(2025, 1, 10)
+    rows = [(f"u{i}", "a", day - dt.timedelta(days=9 * (i % 2)), 1.5, dt.datetime(2025, 1, 11, i)) for i in range(files)]
+    spark.createDataFrame(rows, schema).repartitionByRange(files, "ingest_ts").write.parquet(f"{folder}/raw_usage.parquet")
+
+
+def test_hourly_totals_take_waiting_files_in_one_batch(spark, tmp_path):
+    _usage_in_files(spark, tmp_path, 6)
+    sink = str(tmp_path / "sink")
+    streams.stream_usage_hourly_totals(spark, str(tmp_path), sink, str(tmp_path / "checkpoint"))
+    got = streams.read_latest_updates(spark, sink, ["window_start"]).collect()
+    assert {tuple(r) for r in got} == {(dt.datetime(2025, 1, 11, i), 1, Decimal("1.5"), 0) for i in range(6)}
+    assert len(BatchTable(spark, sink).committed()) == 1
