@@ -367,3 +367,14 @@ def test_hourly_totals_take_waiting_files_in_one_batch(spark, tmp_path):
     got = streams.read_latest_updates(spark, sink, ["window_start"]).collect()
     assert {tuple(r) for r in got} == {(dt.datetime(2025, 1, 11, i), 1, Decimal("1.5"), 0) for i in range(6)}
     assert len(BatchTable(spark, sink).committed()) == 1
+
+
+def test_late_flags_take_waiting_files_in_one_batch(spark, tmp_path):
+    _usage_in_files(spark, tmp_path, 6)
+    periods = spark.createDataFrame([("2025-01", dt.date(2025, 1, 1), dt.date(2025, 1, 31))],
+                                    "comp_period_id string, period_start date, period_end date")
+    sink = str(tmp_path / "sink")
+    streams.stream_usage_late_flags(spark, str(tmp_path), periods, sink, str(tmp_path / "checkpoint"))
+    got = streams.read_latest_updates(spark, sink, ["comp_period_id"]).collect()
+    assert [tuple(r) for r in got] == [("2025-01", 6, 3, Decimal("4.5"))]
+    assert len(BatchTable(spark, sink).committed()) == 1
