@@ -69,22 +69,34 @@ def _shortened(text: Column) -> Column:
         F.concat(F.array(text), without))))
 
 
+def _spread_by_id(ids: DataFrame) -> DataFrame:
+    """Ids in as many parts as the session shuffles into: short as they are, each becomes many rows."""
+    return ids.repartition(int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+
+
 def suggest_id_matches(uses: DataFrame, known: DataFrame) -> DataFrame:
     """For ids in use that are not known, the known ids at most one edit away.
 
     ``uses``: kind, id and rows of every id in use; ``known``: kind and id.  Both are
     compared without outer white space and in upper case.  Texts one edit apart become
     equal once each loses at most one character, so candidates come from an equi-join on
-    the shortened texts, and only those are measured.
+    hashes of the shortened texts, and only those are measured.
+
+    Shortening multiplies the rows, which Spark's size estimates do not see.  Both joins
+    with known ids are therefore merge joins: no side is gathered for a broadcast.
     """
-    plain = F.upper(trimmed("id"))
-    known = known.where(F.col("id").isNotNull()).distinct()
-    unknown = uses.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(F.sum("rows").alias("affected_rows")).join(
-        known, ["kind", "id"], "left_anti")
-    left = unknown.select("kind", F.col("id").alias("unknown_id"), plain.alias("_a"), _shortened(plain).alias("_short"))
-    right = known.select("kind", F.col("id").alias("known_id"), plain.alias("_b"), _shortened(plain).alias("_short"))
-    found = left.join(right, ["kind", "_short"]).withColumn("edits", F.levenshtein("_a", "_b")).where(
-        "edits <= 1").select("kind", "unknown_id", "known_id", "edits").distinct()
+    def shortened(ids: DataFrame, name: str, plain: str) -> DataFrame:
+        texts = ids.select("kind", F.col("id").alias(name), F.upper(trimmed("id")).alias(plain))
+        return texts.select("*", _shortened(F.col(plain)).alias("_short")).withColumn("_short", F.xxhash64("_short"))
+
+    known = _spread_by_id(known.where(F.col("id").isNotNull())).distinct()
+    used = _spread_by_id(uses.where(F.col("id").isNotNull())).groupBy("kind", "id").agg(
+        F.sum("rows").alias("affected_rows"))
+    unknown = used.join(known.hint("merge"), ["kind", "id"], "left_anti")
+    pairs = shortened(unknown, "unknown_id", "_a").join(
+        shortened(known, "known_id", "_b").hint("merge"), ["kind", "_short"])
+    found = pairs.withColumn("edits", F.levenshtein("_a", "_b", 1)).where(
+        "edits >= 0").select("kind", "unknown_id", "known_id", "edits").distinct()
     return unknown.withColumnRenamed("id", "unknown_id").join(found, ["kind", "unknown_id"], "left").select(
         "kind", "unknown_id", "known_id", "edits", F.col("affected_rows").cast("bigint").alias("affected_rows"))
 

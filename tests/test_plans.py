@@ -2,7 +2,7 @@
 
 import pytest
 
-from compclose import jobs
+from compclose import analysis, jobs
 
 LAZY_JOBS = [
     "allocate_credit", "rep_credit_by_period", "top_reps_by_credit", "credit_by_territory",
@@ -89,3 +89,9 @@ def test_trace_job_filter_reaches_both_scans(spark, root):
     plan = _plan(trace_deals(opps, c, t.raw_employees, ["X"]))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "oppty_id" in line]
     assert scans and all("In(oppty_id" in s or "EqualTo(oppty_id" in s for s in scans)
+
+
+def test_shortened_ids_are_never_broadcast(spark, root):
+    plan = _plan(analysis.suggest_id_matches(spark, str(root / "sf0.001")))
+    joins = [line for line in plan.splitlines() if "Join" in line and "_short" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
