@@ -35,17 +35,20 @@ def changes_since_lock(rows: DataFrame, periods: DataFrame, key: str, date_col:
     A key's newest extract replaces all earlier ones.  Every row thus held its place from
     its own arrival to that of the key's next extract, which tells whether the period had
     it at the lock and whether it has it now.  So both states come from one table that is
-    moved once, by key.
+    moved and sorted once, by key.  Only keys with an extract after the lock are compared.
     """
     values = [c for c in rows.columns if c not in (key, "ingest_ts")]
-    extracts = rows.where(F.col(key).isNotNull()).repartition(key).groupBy(key, "ingest_ts").agg(
-        F.collect_set(F.struct(*values)).alias("rows"))
-    upto = F.lead("ingest_ts").over(Window.partitionBy(key).orderBy("ingest_ts"))
-    held = extracts.withColumn("upto", upto).select(key, "ingest_ts", "upto", F.explode("rows").alias("row")).withColumn(
-        "_date", F.col(f"row.{date_col}")).where(F.expr(counts))
-    lock = F.col("lock_ts")
-    states = assign_period(held, "_date", periods).join(_locked(periods), "comp_period_id").withColumn(
-        "then", (F.col("ingest_ts") <= lock) & (F.col("upto").isNull() | (F.col("upto") > lock))
+    ts, lock = F.col("ingest_ts"), F.col("lock_ts")
+    latest_first = Window.partitionBy(key).orderBy(F.desc("ingest_ts"))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = F.lag("ingest_ts").over(latest_first)
+    held = rows.where(F.col(key).isNotNull()).repartition(key).select(
+        key, "ingest_ts", F.struct(*values).alias("row"), later.alias("_later"), F.first("ingest_ts").over(so_far).alias("_newest"),
+    ).withColumn("upto", F.last(F.when(~F.col("_later").eqNullSafe(ts), F.col("_later")), ignorenulls=True).over(so_far))
+    dated = held.withColumn("_date", F.col(f"row.{date_col}")).where(F.expr(counts))
+    states = assign_period(dated, "_date", periods).join(_locked(periods), "comp_period_id").where(
+        F.col("_newest") > lock).withColumn(
+        "then", (ts <= lock) & (F.col("upto").isNull() | (F.col("upto") > lock))
     ).withColumn("now", F.col("upto").isNull()).where(F.col("then") | F.col("now"))
     per_row = states.groupBy(key, "comp_period_id", "row").agg(F.max("then").alias("then"), F.max("now").alias("now"))
     change = F.when(~F.max("then"), "added").when(~F.max("now"), "removed").when(

@@ -95,3 +95,8 @@ def test_shortened_ids_are_never_broadcast(spark, root):
     plan = _plan(analysis.suggest_id_matches(spark, str(root / "sf0.001")))
     joins = [line for line in plan.splitlines() if "Join" in line and "_short" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_changes_since_lock_gather_no_rows_into_arrays(spark, root):
+    plan = _plan(analysis.changes_since_lock(spark, str(root / "sf0.001")))
+    assert "Window" in plan and "collect_set" not in plan and "ObjectHashAggregate" not in plan
