@@ -119,13 +119,21 @@ def sketch_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(spare)
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in small frames: hashes take several times the room of their texts."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i:i + rows]
+
+
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row per document (spare: minus its set's size, less one) and per join key.
 
     A set's keys come once from each task, however many copies of it there are.
     """
     seen: set[int] = set()
-    for batch in batches:
+    done = 0
+    for batch in _slices(batches):
         docs, keys, sets, spares = [], [], [], []
         for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
             hashes = shingles(text)
@@ -138,20 +146,19 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 sets.append(np.full(len(key), own, np.int64))
                 spares.append(spare)
         head = pd.DataFrame(docs, columns=["doc_id", "set", "spare"]).astype({"doc_id": "Int64"})
-        # Any key spreads the document rows; their number in the batch does.
-        head["key"] = _mix(np.arange(len(head), dtype=_U) + _U(len(seen) << 20)).view(np.int64)
+        # Any key spreads the document rows; their number in the task does.
+        head["key"] = _mix(np.arange(done, done + len(head), dtype=_U)).view(np.int64)
+        done += len(head)
         yield head[["key", "set", "spare", "doc_id"]]
         if keys:
-            for i in range(0, len(keys), 500):
-                part = pd.DataFrame({"key": np.concatenate(keys[i:i + 500]).view(np.int64),
-                                     "set": np.concatenate(sets[i:i + 500]),
-                                     "spare": np.concatenate(spares[i:i + 500])})
-                part["doc_id"] = pd.array([None], "Int64").repeat(len(part))
-                yield part
+            part = pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "set": np.concatenate(sets),
+                                 "spare": np.concatenate(spares)})
+            part["doc_id"] = pd.array([None], "Int64").repeat(len(part))
+            yield part
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _slices(batches):
         hashes = [shingles(t) for t in batch["text"]]
         yield pd.DataFrame({"set": [set_id(h) for h in hashes], "hashes": [h.tobytes() for h in hashes],
                             "bits": [parity_bits(h).tolist() for h in hashes]})
@@ -222,23 +229,16 @@ def _perhaps_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """``texts`` without most rows whose doc_id is not in ``ids``, dropped in the scan.
 
     The ids set bits in a map of fixed size (8 MB at most).  It never loses an id
-    of ``ids``; an exact join has to remove the others that it lets pass.
+    of ``ids``; an exact join has to remove the others that it lets pass.  Spark looks the
+    bits up itself, so a task that goes on to hash the texts needs one Python worker, not two.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
-    parts = ids.select((slot + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
-    bits = np.zeros(ID_BITS // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        own = np.frombuffer(row["bits"], np.uint8)
-        bits[(row["part"] - 1) * len(own):row["part"] * len(own)] = own
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
-
-    @F.pandas_udf(T.BooleanType())
-    def is_set(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
-
-    return texts.where(F.col("doc_id").isNotNull()).where(is_set(slot))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1
+    part, at = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    maps = ids.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, (at % 8).cast("int")) % 2 == 1
+    return texts.where(F.col("doc_id").isNotNull()).join(
+        F.broadcast(maps), (part == F.col("_part")) & is_set).select(texts.columns)
 
 
 def _classes(keys: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:

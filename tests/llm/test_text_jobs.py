@@ -99,6 +99,15 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
+def test_texts_are_chosen_by_id_without_a_python_worker(spark):
+    texts = spark.range(3000).selectExpr("nullif(id, 7) AS doc_id", "string(id) AS text")
+    chosen = jaccard._perhaps_among(texts, texts.where("doc_id % 3 = 0"))
+    found = [r.doc_id for r in chosen.collect()]
+    assert {i for i in range(0, 3000, 3)} <= set(found) and None not in found and len(found) == len(set(found)) < 1100
+    assert chosen.columns == texts.columns
+    assert "Python" not in chosen._jdf.queryExecution().toString()
+
+
 def test_near_copies_equal_all_pairs_comparison(docs, empty):
     sets = {i: _shingles(t) for i, t, *_ in _texts() if i is not None}
     least = {i: i for i in sets}
