@@ -241,6 +241,12 @@ def _perhaps_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
         F.broadcast(maps), (part == F.col("_part")) & is_set).select(texts.columns)
 
 
+def _among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``texts`` whose doc_id is in ``ids``; few others are shuffled."""
+    # Spark would move a semi join below the lookup in the map, and so shuffle every text.
+    return _perhaps_among(texts, ids).join(ids.select("doc_id").distinct(), "doc_id")
+
+
 def _classes(keys: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """(set, label) of all ``nodes`` (set, size) after every link between sets that share keys."""
     labels = nodes.select("set", F.col("set").alias("label"))
@@ -287,14 +293,16 @@ def _members(docs: DataFrame) -> DataFrame:
         texts.mapInPandas(_sketches, _ROWS)
         .withColumn("copies", F.count(F.lit(1)).over(by_key))
         .withColumn("shared", F.min("set").over(by_key) != F.max("set").over(by_key))
-        .where("spare < 0 or shared").drop("shared"), "sketches")
+        .where("spare < 0 or shared").drop("shared")
+        # Tasks with copies of one set each give its keys.
+        .withColumn("nth", F.row_number().over(Window.partitionBy("key", "set").orderBy(F.desc("spare"))))
+        .where("spare < 0 or nth = 1").drop("nth"), "sketches")
     members = rows.where("spare < 0").select("doc_id", "set", (-F.col("spare") - 1).alias("size"))
 
     # Each set drops its most frequent keys, one fewer than it must share.
     by_sketch = Window.partitionBy("set", "part").orderBy(F.desc("copies"), "key")
     keys = written(
-        rows.where("spare > 0").groupBy("set", "key")
-        .agg(F.first("spare").alias("spare"), F.first("copies").alias("copies"))
+        rows.where("spare > 0")
         .withColumn("part", F.col("key").bitwiseAND(1023))
         .withColumn("rank", F.row_number().over(by_sketch))
         .withColumn("weight", F.sum("copies").over(Window.partitionBy("set")))
@@ -304,7 +312,7 @@ def _members(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
     open_nodes = written(nodes.join(keys.select("set").distinct(), "set", "left_semi"), "nodes")
     sets = written(
-        _perhaps_among(texts, open_nodes).join(open_nodes.select("doc_id"), "doc_id", "left_semi").select("text")
+        _among(texts, open_nodes).select("text")
         .mapInPandas(_sets, "set bigint, hashes binary, bits array<bigint>").dropDuplicates(["set"]), "sets")
     labels = _classes(keys, open_nodes, sets)
 

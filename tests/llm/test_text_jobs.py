@@ -108,6 +108,23 @@ def test_texts_are_chosen_by_id_without_a_python_worker(spark):
     assert "Python" not in chosen._jdf.queryExecution().toString()
 
 
+def test_texts_are_looked_up_before_they_are_shuffled(spark, tmp_path):
+    spark.range(1000).selectExpr("id as doc_id", "repeat('word ', 50) as text").write.parquet(str(tmp_path / "texts"))
+    texts = spark.read.parquet(str(tmp_path / "texts"))
+    ids = texts.where("doc_id % 3 = 0").select("doc_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = jaccard._among(texts, ids.union(ids))
+        plan = chosen._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert sorted(r.doc_id for r in chosen.collect()) == list(range(0, 1000, 3))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    scan = next(i for i, line in enumerate(plan) if "FileScan parquet" in line and "text#" in line)
+    above = [line for line in plan[:scan] if "Exchange hashpartitioning" in line or "Join" in line]
+    assert "BroadcastHashJoin" in above[-1] or "BroadcastNestedLoopJoin" in above[-1], above
+
+
 def test_near_copies_equal_all_pairs_comparison(docs, empty):
     sets = {i: _shingles(t) for i, t, *_ in _texts() if i is not None}
     least = {i: i for i in sets}
