deal_commission: shuffle deals once, by period and rep

Symptom: deal_commission wrote 127 MB and read 174 MB of shuffle data for 0.02 GB of tables.
Evidence: the plan moved all deals six times: each running total was summed in parts and joined back to its rows, and the shares were computed in three branches. Each rep also carried a copy of the plan's tiers through the shuffle.
Fix: a deal is one row per period and rep with its credit by component. Running totals are windows on one partitioning by period and rep, and tiers are joined after that shuffle. Running credit keeps its eight decimals; it was rounded to six.
Effect: at 1 GB of input CPU 810 -> 572 s, shuffle 1.34 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 466 -> 311 MB; at 6 GB of input CPU 1898 -> 1492 s, shuffle 7.66 -> 3.04 GB, spill 0.03 -> 0.02 GB, read 0.81 -> 0.81 GB, longest task 18 -> 34 s, peak JVM execution memory of a task 1686 -> 1686 MB; with hot keys, at 1 GB of input CPU 567 -> 522 s, shuffle 1.18 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 432 -> 261 MB.

@@ -40,10 +40,9 @@ def deal_commission(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace_root(spark)
     # Deals and earnings both start here; kept once, the credit rows are made once.
     deals = commission.credit_by_deal(_credit_rows(t)).checkpoint()
-    totals = deals.groupBy("comp_period_id", "rep_id", "split_type").agg(
-        F.sum("credit_rows").alias("credit_rows"), F.sum("credit").alias("credit"))
-    earned = earnings.earnings_from_credit(_rep_credit(totals, t), t.rep_assignments, t.comp_plans, t.comp_periods)
-    return commission.deal_commission(deals, earned.checkpoint(), t.comp_plans)
+    earned = earnings.earnings_from_credit(
+        _rep_credit(commission.deal_credit_by_rep(deals), t), t.rep_assignments, t.comp_plans, t.comp_periods)
+    return commission.deal_commission(deals, earned, t.comp_plans)
 
 
 def model_plan_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,27 +66,37 @@ def earned_on_plan(credits: dict[str, str] = CREDIT_OF_COMPONENT) -> Column:
     return F.round(F.least(gross, F.col("period_cap")), 2).cast("decimal(18,2)")
 
 
-def running_total(rows: DataFrame, keys: list[str], part: str, order: list, value: str, out: str) -> DataFrame:
-    """``rows`` with the running sum of ``value`` within ``keys``, by ``part`` and then ``order``.
+def running_total(rows: DataFrame, keys: list[str], order: list, value: str, out: str) -> DataFrame:
+    """``rows`` with the running sum of ``value`` within ``keys``, by ``order``.
 
-    Every part is summed by itself and starts from the total of the parts before it,
-    so that a large group is spread over tasks.
+    Rows that are already partitioned by ``keys`` stay where they are.
     """
-    sums = rows.groupBy(*keys, part).agg(F.sum(value).alias("_sum"))
-    before = sums.select(*keys, part, (
-        F.sum("_sum").over(Window.partitionBy(*keys).orderBy(part)) - F.col("_sum")).alias("_before"))
-    inside = F.sum(value).over(
-        Window.partitionBy(*keys, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    return rows.withColumn("_inside", inside).join(before, [*keys, part]).withColumn(
-        out, F.col("_before") + F.col("_inside")).drop("_before", "_inside")
+    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(out, F.sum(value).over(upto))
 
 
 def credit_by_deal(credit: DataFrame) -> DataFrame:
-    """Credit per period, rep, deal and split type that plans pay on, with the deal's earliest close date."""
+    """Credit per period, rep and deal, by the component that pays on it, with the deal's earliest close date.
+
+    ``new_business`` and ``overlay`` hold the credit, ``<component>_rows`` the credit rows behind it.
+    """
+    parts = []
+    for split_type, component in COMPONENT_OF_SPLIT_TYPE.items():
+        own = F.col("split_type") == split_type
+        summed = F.coalesce(F.sum(F.when(own, F.col("credit"))), F.lit(0))
+        parts += [F.count_if(own).alias(f"{component}_rows"), summed.cast("decimal(24,8)").alias(component)]
     return credit.where(F.col("split_type").isin(*COMPONENT_OF_SPLIT_TYPE) & F.col("rep_id").isNotNull()).groupBy(
-        *REP, "oppty_id", "split_type").agg(
-        F.count(F.lit(1)).alias("credit_rows"), F.coalesce(F.sum("credit"), F.lit(0)).alias("credit"),
-        F.min("close_date").alias("close_date"))
+        *REP, "oppty_id").agg(*parts, F.min("close_date").alias("close_date"))
+
+
+def deal_credit_by_rep(deals: DataFrame) -> DataFrame:
+    """``credit_by_deal`` summed per period, rep and split type, like ``credit_by_rep``."""
+    sums = deals.groupBy(*REP).agg(*[
+        F.sum(c).alias(c) for component in CREDIT_OF_COMPONENT for c in (component, f"{component}_rows")])
+    by_type = F.explode(F.array(*[
+        F.struct(F.lit(split_type).alias("split_type"), F.col(f"{component}_rows").alias("credit_rows"),
+                 F.col(component).alias("credit")) for split_type, component in COMPONENT_OF_SPLIT_TYPE.items()]))
+    return sums.select(*REP, by_type.alias("t")).select(*REP, "t.*").where("credit_rows > 0")
 
 
 def deal_commission(deals: DataFrame, earnings: DataFrame, comp_plans: DataFrame) -> DataFrame:
@@ -96,32 +106,35 @@ def deal_commission(deals: DataFrame, earnings: DataFrame, comp_plans: DataFrame
     climb the plan's tiers in the order they closed: a deal earns what its credit adds to
     the tier sum.  A cap scales all deals of the period.  Amounts are rounded down, and
     the cents then missing go to the largest remainders, so deals add up to the earnings.
+
+    Deals are shuffled once, by period and rep; all steps run on that partitioning.
     """
-    rep = with_rates(earnings, comp_plans).select(
-        *REP, "tiers", "period_cap", "earned", *CREDIT_OF_COMPONENT.values())
-    climbing = running_total(deals, [*REP, "split_type"], "close_date", ["oppty_id"], "credit", "upto")
-    component = F.when(F.col("split_type") == "Revenue", "new_business").otherwise("overlay")
-    total = F.when(F.col("split_type") == "Revenue", F.col("new_business_credit")).otherwise(F.col("overlay_credit"))
-    share = tier_pay(component, F.col("upto"), total) - tier_pay(component, F.col("upto") - F.col("credit"), total)
-    shares = climbing.join(rep, REP).withColumn("share", share).groupBy(*REP, "oppty_id").agg(
-        F.sum("credit").cast(CREDIT).alias("credit"), F.sum("share").alias("share"))
-
-    gross = reduce(lambda a, b: a + b, [tier_pay(F.lit(c), F.col(v)) for c, v in CREDIT_OF_COMPONENT.items()])
-    limits = rep.select(*REP, "earned", "period_cap", gross.alias("gross"))
+    climbing = deals
+    for component in CREDIT_OF_COMPONENT:
+        climbing = running_total(climbing, REP, ["close_date", "oppty_id"], component, f"{component}_upto")
+    rated = with_rates(climbing.join(earnings, REP), comp_plans)
+
+    def share(component: str, total: str) -> Column:
+        upto, own = F.col(f"{component}_upto"), F.col(component)
+        paid = [tier_pay(F.lit(component), credit, F.col(total)) for credit in (upto, upto - own)]
+        return F.when(own == 0, F.lit(0)).otherwise(paid[0] - paid[1]).cast("decimal(24,12)")
+
+    shares = rated.select(
+        *REP, "oppty_id", "earned", "period_cap",
+        reduce(lambda a, b: a + b, [F.col(c) for c in CREDIT_OF_COMPONENT]).cast(CREDIT).alias("credit"),
+        reduce(lambda a, b: a + b, [share(c, total) for c, total in CREDIT_OF_COMPONENT.items()]).alias("share"),
+        reduce(lambda a, b: a + b, [tier_pay(F.lit(c), F.col(v)) for c, v in CREDIT_OF_COMPONENT.items()]).alias("gross"))
     scaled = F.col("share").cast("double") * F.col("period_cap").cast("double") / F.col("gross").cast("double")
     exact = F.when(F.col("gross") > F.col("period_cap"), scaled.cast("decimal(24,13)")).otherwise(
         F.col("share").cast("decimal(24,13)")) * F.lit(100)
-    rounded = shares.join(limits, REP).withColumn("exact", exact).withColumn("down", F.floor("exact")).withColumn(
+    rounded = shares.withColumn("exact", exact).withColumn("down", F.floor("exact")).withColumn(
         "rest", F.col("exact") - F.col("down"))
 
-    missing = rounded.groupBy(*REP).agg((F.any_value("earned") * 100 - F.sum("down")).alias("missing"))
-    # Large remainders come first; a thousand parts keep the ranking of a large group in pieces.
-    parted = rounded.withColumn("part", F.coalesce(-F.floor(F.col("rest") * 1000), F.lit(1))).withColumn("one", F.lit(1))
-    ranked = running_total(parted, REP, "part", [F.desc("rest"), "oppty_id"], "one", "place")
-    extra = (F.col("place") <= F.col("missing")).cast("int")
-    return ranked.join(missing, REP).select(
-        *REP, "oppty_id", "credit",
-        ((F.col("down") + extra).cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)").alias("commission"))
+    ranked = running_total(rounded.withColumn("one", F.lit(1)), REP, [F.desc("rest"), "oppty_id"], "one", "place")
+    missing = F.col("earned") * 100 - F.sum("down").over(Window.partitionBy(*REP))
+    paid = ranked.withColumn("paid", F.col("down") + (F.col("place") <= missing).cast("int"))
+    return paid.select(*REP, "oppty_id", "credit", (
+        F.col("paid").cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)").alias("commission"))
 
 
 def model_plan_change(earnings: DataFrame, comp_plans: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compclose import analysis, jobs
-from compclose.operators import credit, curation, earnings, matching
+from compclose.operators import commission, credit, curation, earnings, matching
 from compclose.plans.replay import RunStore
 from compclose.sources.sinks import BatchTable
 from compclose.sources.tables import Tables
@@ -108,6 +108,30 @@ def test_deals_share_every_cent_of_the_earnings(spark, folder, table, earned, cr
     assert got == want
 
 
+def test_deals_of_both_components_ties_and_missing_plans(spark):
+    day = dt.date(2025, 1, 2)
+    credit_rows = spark.createDataFrame(
+        [("p", rep, deal, kind, day, None if v is None else Decimal(v)) for rep, deal, kind, v in [
+            ("r", "a", "Revenue", "0.50"), ("r", "b", "Revenue", "0.50"), ("r", "b", "Revenue", None),
+            ("r", "b", "Overlay", "3.00"), ("r", "c", "Overlay", None), ("r", "d", "Bonus", "9.00"),
+            (None, "a", "Revenue", "1.00"), ("s", "a", "Revenue", "7.00"), ("gone", "a", "Revenue", "5.00")]],
+        "comp_period_id string, rep_id string, oppty_id string, split_type string, close_date date, credit decimal(31,8)")
+    plans = spark.createDataFrame(
+        [("x", component, 0.0, None, 1.0, 0.0, None) for component in SPLIT_TYPES] * 2,
+        "plan_id string, component string, tier_from double, tier_to double, rate_pct double, threshold double, period_cap double")
+    earned = spark.createDataFrame(
+        [("p", "r", "x", Decimal(1), Decimal(3), Decimal("0.04")), ("p", "s", None, Decimal(7), Decimal(0), None)],
+        "comp_period_id string, rep_id string, plan_id string, new_business_credit decimal(38,6), "
+        "overlay_credit decimal(38,6), earned decimal(18,2)")
+    deals = commission.credit_by_deal(credit_rows)
+    got = {tuple(r)[1:3]: tuple(r)[3:] for r in commission.deal_commission(deals, earned, plans).collect()}
+    assert got == {("r", "a"): (Decimal("0.5"), Decimal("0.01")), ("r", "b"): (Decimal("3.5"), Decimal("0.03")),
+                   ("r", "c"): (0, 0), ("s", "a"): (7, None)}
+    sums = {tuple(r) for r in commission.deal_credit_by_rep(deals).collect()}
+    assert sums == {("p", "r", "Revenue", 3, Decimal(1)), ("p", "r", "Overlay", 2, Decimal(3)),
+                    ("p", "s", "Revenue", 1, Decimal(7)), ("p", "gone", "Revenue", 1, Decimal(5))}
+
+
 def test_modelled_plans_pay_by_their_own_rates(spark, folder, table, earned):
     tiers, caps = _tiers(table("comp_plans"))
     want = defaultdict(lambda: [0, Decimal(0), Decimal(0), 0, 0])

@@ -97,6 +97,16 @@ def test_shortened_ids_are_never_broadcast(spark, root):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_deals_are_shuffled_once_to_share_out_commission(spark, root):
+    df = analysis.deal_commission(spark, str(root / "sf0.001"))
+    df.collect()
+    plan = _plan(df).partition("== Initial Plan ==")[0]
+    moved = [line for line in plan.splitlines() if " Exchange hashpartitioning(" in line]
+    by_rep = [line for line in moved if "hashpartitioning(comp_period_id" in line]
+    # Deals, their sums per rep and the earnings.
+    assert "Window" in plan and len(by_rep) <= 3, by_rep
+
+
 def test_changes_since_lock_gather_no_rows_into_arrays(spark, root):
     plan = _plan(analysis.changes_since_lock(spark, str(root / "sf0.001")))
     assert "Window" in plan and "collect_set" not in plan and "ObjectHashAggregate" not in plan
