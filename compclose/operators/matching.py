@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from compclose.functions.money import trimmed
 from compclose.operators.calendar import dimension
+from compclose.sources.sinks import workspace_root
 
 AMOUNT = "decimal(38,4)"
 
@@ -71,7 +72,7 @@ def _shortened(text: Column) -> Column:
 
 def _spread_by_id(ids: DataFrame) -> DataFrame:
     """Ids in as many parts as the session shuffles into: short as they are, each becomes many rows."""
-    return ids.repartition(int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    return ids.repartition(int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")), "kind", "id")
 
 
 def suggest_id_matches(uses: DataFrame, known: DataFrame) -> DataFrame:
@@ -80,23 +81,30 @@ def suggest_id_matches(uses: DataFrame, known: DataFrame) -> DataFrame:
     ``uses``: kind, id and rows of every id in use; ``known``: kind and id.  Both are
     compared without outer white space and in upper case.  Texts one edit apart become
     equal once each loses at most one character, so candidates come from an equi-join on
-    hashes of the shortened texts, and only those are measured.
+    hashes of the shortened texts, and only those are measured.  Texts one edit apart have
+    exactly one shortened text in common, and equal texts are taken where they meet
+    unshortened, so every pair is found once.
 
     Shortening multiplies the rows, which Spark's size estimates do not see.  Both joins
     with known ids are therefore merge joins: no side is gathered for a broadcast.
     """
     def shortened(ids: DataFrame, name: str, plain: str) -> DataFrame:
-        texts = ids.select("kind", F.col("id").alias(name), F.upper(trimmed("id")).alias(plain))
-        return texts.select("*", _shortened(F.col(plain)).alias("_short")).withColumn("_short", F.xxhash64("_short"))
-
-    known = _spread_by_id(known.where(F.col("id").isNotNull())).distinct()
-    used = _spread_by_id(uses.where(F.col("id").isNotNull())).groupBy("kind", "id").agg(
-        F.sum("rows").alias("affected_rows"))
-    unknown = used.join(known.hint("merge"), ["kind", "id"], "left_anti")
+        texts = _spread_by_id(ids).select("kind", F.col("id").alias(name), F.upper(trimmed("id")).alias(plain))
+        short = texts.select("*", _shortened(F.col(plain)).alias("_short")).withColumn("_short", F.xxhash64("_short"))
+        # The compared text goes along only where it is not the id itself.
+        return short.withColumn(plain, F.nullif(F.col(plain), F.col(name)))
+
+    workspace_root(uses.sparkSession)  # makes sure a checkpoint folder is set
+    known = known.where(F.col("id").isNotNull()).distinct()
+    used = uses.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(F.sum("rows").alias("affected_rows"))
+    # Suggestions are searched for these ids and joined to them; kept once, the tables in use are read once.
+    unknown = used.join(known.hint("merge"), ["kind", "id"], "left_anti").checkpoint()
     pairs = shortened(unknown, "unknown_id", "_a").join(
-        shortened(known, "known_id", "_b").hint("merge"), ["kind", "_short"])
+        shortened(known, "known_id", "_b").hint("merge"), ["kind", "_short"]).withColumns(
+        {"_a": F.coalesce("_a", "unknown_id"), "_b": F.coalesce("_b", "known_id")})
+    unshortened = F.col("_short") == F.xxhash64("_a")
     found = pairs.withColumn("edits", F.levenshtein("_a", "_b", 1)).where(
-        "edits >= 0").select("kind", "unknown_id", "known_id", "edits").distinct()
+        (F.col("edits") == 1) | (F.col("edits") == 0) & unshortened).select("kind", "unknown_id", "known_id", "edits")
     return unknown.withColumnRenamed("id", "unknown_id").join(found, ["kind", "unknown_id"], "left").select(
         "kind", "unknown_id", "known_id", "edits", F.col("affected_rows").cast("bigint").alias("affected_rows"))
 

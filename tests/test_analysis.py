@@ -331,6 +331,16 @@ def test_suggested_ids_are_all_within_one_edit(spark):
     assert set(map(tuple, got.collect())) == want
 
 
+def test_every_suggestion_is_made_once(spark):
+    texts = ["".join(t) for n in range(1, 5) for t in itertools.product("AB", repeat=n)]
+    known, used = texts[::2] + texts[::4] + [" aab"], texts[1::2] + ["aab", "AAB ", "aab"]
+    uses = matching.ids_in_use([("k", spark.createDataFrame([(u,) for u in used], "id string"), "id")] * 2)
+    got = matching.suggest_id_matches(uses, spark.createDataFrame([("k", k) for k in known], "kind string, id string"))
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(set(rows)) and {r[1] for r in rows} == set(used) - set(known)
+    assert {r[2:] for r in rows if r[1] == "aab" and r[3] == 0} == {(k, 0, 4) for k in set(known) if k.strip().upper() == "AAB"}
+
+
 def _silences(rows) -> set[tuple]:
     arrivals = defaultdict(set)
     for r in rows:

@@ -97,6 +97,13 @@ def test_shortened_ids_are_never_broadcast(spark, root):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_id_suggestions_read_the_tables_in_use_once(spark, root):
+    plan = _plan(analysis.suggest_id_matches(spark, str(root / "sf0.001")))
+    assert [_scans(plan, t) for t in ("raw_usage", "raw_invoices", "raw_splits")] == [0, 0, 0]
+    above_pairs = plan.partition("levenshtein")[0]
+    assert above_pairs and "Aggregate" not in above_pairs
+
+
 def test_deals_are_shuffled_once_to_share_out_commission(spark, root):
     df = analysis.deal_commission(spark, str(root / "sf0.001"))
     df.collect()
