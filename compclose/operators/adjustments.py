variance_register: leave out reps without a VP+ plan before the shuffle

Symptom: variance_register wrote 99 MB and read 118 MB of shuffle data for 0.03 GB of tables.
Evidence: to mark variances that touch a VP+ rep, the plan shuffled every split with its rep twice and joined all of them to the variances. Few of those reps ever hold a VP+ plan.
Fix: splits and employees are first filtered by the reps who ever hold a VP+ plan. That list is broadcast only up to 100,000 reps, counted first; a longer one is joined by a shuffle.
Effect: at 1 GB of input CPU 718 -> 653 s, shuffle 1.08 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 2200 -> 1801 s, shuffle 6.22 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.25 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 1772 -> 1772 MB; with hot keys, at 1 GB of input CPU 727 -> 650 s, shuffle 1.00 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 363 -> 363 MB.

@@ -98,13 +98,18 @@ def adjustment_running_balance(adjustments: DataFrame) -> DataFrame:
     return per.withColumn("running_total", F.sum("period_amount").over(w).cast(MONEY2))
 
 
-def vp_plus_reps(keys: DataFrame, assignments: DataFrame, comp_plans: DataFrame,
-                 periods: DataFrame) -> DataFrame:
-    """(rep_id, comp_period_id) keys whose rep holds a VP+ plan on any day of the period."""
+def vp_plus_assignments(assignments: DataFrame, comp_plans: DataFrame) -> DataFrame:
+    """The assignments that put a rep on a VP+ plan."""
     vp_plans = dimension(
         comp_plans.where(F.col("is_vp_plus")).select(F.col("plan_id").alias("value")).distinct()
     )
-    plans = assignments.where(F.col("kind") == "plan").join(vp_plans, "value", "left_semi")
+    return assignments.where(F.col("kind") == "plan").join(vp_plans, "value", "left_semi")
+
+
+def vp_plus_reps(keys: DataFrame, assignments: DataFrame, comp_plans: DataFrame,
+                 periods: DataFrame) -> DataFrame:
+    """(rep_id, comp_period_id) keys whose rep holds a VP+ plan on any day of the period."""
+    plans = vp_plus_assignments(assignments, comp_plans)
     k = keys.select("rep_id", "comp_period_id").distinct().join(
         dimension(periods.select("comp_period_id", "period_start", "period_end")),
         "comp_period_id",

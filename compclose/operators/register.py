@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compclose.functions.money import trimmed
-from compclose.operators.adjustments import classify_materiality, period_payout_totals, vp_plus_reps
-from compclose.operators.calendar import dimension
+from compclose.operators.adjustments import (
+    classify_materiality, period_payout_totals, vp_plus_assignments, vp_plus_reps,
+)
+from compclose.operators.calendar import dimension, sized_broadcast
 from compclose.operators.curation import newest_first, pick_first
 from compclose.policy import DEFAULT_POLICY, Policy
 
 TOTAL = "decimal(38,6)"
 KEYS = ["comp_period_id", "stage", "entity_id"]
+#: Most VP+ reps that are sent to every task, some megabytes; more are joined by a shuffle.
+MOST_VP_PLUS = 100_000
 #: Reasons that can make a variance acceptable.
 DOCUMENTED = ("FX_ROUNDING", "TIMING_LAG", "PLAN_MECHANICS")
 
@@ -46,9 +50,11 @@ def variance_register(found: DataFrame, raw_splits: DataFrame, raw_employees: Da
     'UNEXPLAINED'.  Acceptable: a documented reason that Finance approved, or
     whose stage is off by a small share of the payout in total.
     """
+    # Only reps who ever hold a VP+ plan matter; the others are left out before people are shuffled.
+    ever_vp = sized_broadcast(vp_plus_assignments(assignments, comp_plans).select("rep_id").distinct(), MOST_VP_PLUS)
     people = raw_splits.select(F.lit("Credited").alias("stage"), F.col("oppty_id").alias("entity_id"), "rep_id") \
         .unionByName(raw_employees.select(F.lit("Paid").alias("stage"), F.col("employee_id").alias("entity_id"),
-                                          "rep_id")).distinct()
+                                          "rep_id")).join(ever_vp, "rep_id", "left_semi").distinct()
     involved = found.select(*KEYS).join(people, ["stage", "entity_id"])
     vp = involved.join(vp_plus_reps(involved, assignments, comp_plans, periods), ["rep_id", "comp_period_id"]) \
         .select(*KEYS).distinct().withColumn("vp_plus", F.lit(True))

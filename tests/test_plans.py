@@ -114,6 +114,15 @@ def test_deals_are_shuffled_once_to_share_out_commission(spark, root):
     assert "Window" in plan and len(by_rep) <= 3, by_rep
 
 
+def test_only_vp_plus_splits_are_shuffled_to_class_variances(spark, root):
+    lines = _plan(jobs.variance_register(spark, str(root / "sf0.001"))).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "/raw_splits.parquet" in line]
+    assert scans
+    for i in scans:
+        above = next(line for line in reversed(lines[:i]) if "Join" in line or "Exchange hashpartitioning" in line)
+        assert "LeftSemi" in above, above
+
+
 def test_changes_since_lock_gather_no_rows_into_arrays(spark, root):
     plan = _plan(analysis.changes_since_lock(spark, str(root / "sf0.001")))
     assert "Window" in plan and "collect_set" not in plan and "ObjectHashAggregate" not in plan

@@ -142,6 +142,28 @@ def test_variance_classes(spark):
     assert [r.comp_period_id for r in register.missing_accruals(periods, explained).collect()] == ["2026-01"]
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_vp_plus_people_are_found_whether_few_or_many(spark, monkeypatch, most):
+    monkeypatch.setattr(register, "MOST_VP_PLUS", most)
+    found = spark.createDataFrame(
+        [(p, stage, e, Decimal(1)) for p in ("2026-01", "2026-02") for stage, e in
+         [("Credited", "D1"), ("Credited", "D2"), ("Credited", "D3"), ("Paid", "E1"), ("Paid", "E2"), ("Paid", "D1")]],
+        "comp_period_id string, stage string, entity_id string, variance decimal(38,6)")
+    splits = frame(spark, "raw_splits", [(d, rep, "Revenue", 1.0, LOAD) for d, rep in [
+        ("D1", "R1"), ("D1", "R1"), ("D1", "R2"), ("D2", "R2"), ("D3", None), ("D9", "R1")]])
+    people = frame(spark, "raw_employees", [
+        (e, rep, True, D(2020, 1, 1), None, LOAD) for e, rep in [("E1", "R1"), ("E1", "R2"), ("E2", None), (None, "R1")]])
+    held = frame(spark, "rep_assignments", [
+        ("a", "R1", "plan", "VP", D(2026, 1, 5), D(2026, 1, 9)), ("a", "R1", "plan", "VP", D(2026, 1, 5), D(2026, 1, 9)),
+        ("b", "R2", "plan", "AE", D(2026, 1, 1), None), ("c", "R2", "role", "VP", D(2026, 1, 1), None)])
+    plans = frame(spark, "comp_plans", [("VP", 2026, "VP", True, "overlay", 0.0, None, 1.0, None, 0.0),
+                                        ("AE", 2026, "AE", False, "overlay", 0.0, None, 1.0, None, 0.0)])
+    out = register.variance_register(found, splits, people, held, plans, frame(spark, "comp_periods", [LOCKED, OPEN]),
+                                     frame(spark, "payouts", []), frame(spark, "variance_explanations", [])).collect()
+    assert len(out) == 12 and {tuple(r)[:3] for r in out if r.vp_plus} == {
+        ("2026-01", "Credited", "D1"), ("2026-01", "Paid", "E1")}
+
+
 def test_open_issues_block_until_acknowledged(spark):
     issues = frame(spark, "issue_log", [
         (1, "2026-01", None, "x", -10000.0, LOAD, None, True, None), (2, "2026-01", None, "x", 5.0, LOAD, None, None, None),
